@@ -1,0 +1,84 @@
+"""Compare a Spark result with DuckDB reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+
+TABLES = ["posts_raw", "post_csv_lines", "rdf_docs", "triples", "nt_lines"]
+
+
+def duck(data_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, [tuple(r) for r in cur.fetchall()]
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def _key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, f"{v:.6e}"))
+        elif v is None:
+            out.append((0, ""))
+        else:
+            out.append((2, repr(v)))
+    return out
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def spark_rows(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def compare(df, data_dir: str, sql: str, ordered: bool = False) -> list[str]:
+    """Differences between the Spark rows and the SQL rows (empty when equal)."""
+    names, expected = duck(data_dir, sql)
+    expected = [tuple(_norm(v) for v in r) for r in expected]
+    got = spark_rows(df)
+    problems = []
+    if list(df.columns) != names:
+        problems.append(f"columns {df.columns} != {names}")
+    if len(got) != len(expected):
+        problems.append(f"row count {len(got)} != {len(expected)}")
+    if not ordered:
+        got = sorted(got, key=_key)
+        expected = sorted(expected, key=_key)
+    for i, (a, b) in enumerate(zip(got, expected)):
+        if not _same(a, b):
+            problems.append(f"row {i}: spark {a} != sql {b}")
+            if len(problems) > 5:
+                break
+    return problems
