@@ -41,15 +41,21 @@ def posts_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_posts(posts_clean(spark, data_dir))
 
 
+def _enriched(spark: SparkSession, data_dir: str, enriched: DataFrame | None) -> DataFrame:
+    """The enriched table: the one handed in (e.g. cached), else derived."""
+    return enriched if enriched is not None else posts_enrich(spark, data_dir)
+
+
 def posts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows cleaning rejects, with the first reason that applies."""
     return quarantine_reasons(raw_posts(spark, data_dir))
 
 
-def posts_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_stage_counts(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
     """Rows loaded, rows left after cleaning, viral rows."""
     loaded = raw_posts(spark, data_dir).agg(F.count(F.lit(1)).alias("cargados"))
-    enriched = posts_enrich(spark, data_dir).agg(
+    enriched = _enriched(spark, data_dir, enriched).agg(
         F.count(F.lit(1)).alias("limpios"),
         F.count(F.when(F.col("nivel_viral") == "viral", 1)).alias("virales"))
     both = loaded.crossJoin(enriched)  # two single-row aggregates
@@ -59,9 +65,10 @@ def posts_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ monthly trends
 
-def posts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_monthly(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
     """Per observed (anio, mes): posts, likes, mean engagement, rank by date."""
-    monthly = posts_enrich(spark, data_dir).groupBy("anio", "mes").agg(
+    monthly = _enriched(spark, data_dir, enriched).groupBy("anio", "mes").agg(
         F.count(F.lit(1)).alias("total_tweets"),
         F.sum(F.col("likes").cast("long")).alias("total_likes"),
         F.sum(scaled_units(F.col("tasa_engagement"), 4)).alias("_eng"),
@@ -75,9 +82,10 @@ def posts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.row_number().over(chrono).alias("ranking_mensual"))
 
 
-def posts_month_change(spark: SparkSession, data_dir: str, months: int = 36) -> DataFrame:
+def posts_month_change(spark: SparkSession, data_dir: str, months: int = 36,
+                       enriched: DataFrame | None = None) -> DataFrame:
     """Change in post volume against the previous observed month."""
-    monthly = posts_monthly(spark, data_dir)
+    monthly = posts_monthly(spark, data_dir, enriched=enriched)
     chrono = Window.orderBy("ranking_mensual")
     prev = F.lag("total_tweets").over(chrono)
     with_prev = monthly.withColumn("tweets_mes_anterior", prev)
@@ -94,8 +102,9 @@ def _top_groups(counts: DataFrame, key: str, count_col: str, k: int) -> DataFram
     return counts.orderBy(F.col(count_col).desc(), F.col(key).asc_nulls_first()).limit(k)
 
 
-def posts_by_language(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    grouped = posts_enrich(spark, data_dir).groupBy("idioma").agg(
+def posts_by_language(spark: SparkSession, data_dir: str, k: int = 10,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = _enriched(spark, data_dir, enriched).groupBy("idioma").agg(
         F.count(F.lit(1)).alias("total_tweets"),
         F.sum(F.col("likes").cast("long")).alias("_likes"),
         F.sum(F.col("retweets").cast("long")).alias("_rts"))
@@ -105,8 +114,9 @@ def posts_by_language(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
         round_mean(F.col("_rts"), F.col("total_tweets"), 2).alias("promedio_retweets"))
 
 
-def posts_by_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    grouped = posts_enrich(spark, data_dir).groupBy("pais").agg(
+def posts_by_country(spark: SparkSession, data_dir: str, k: int = 10,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = _enriched(spark, data_dir, enriched).groupBy("pais").agg(
         F.count(F.lit(1)).alias("total_tweets"),
         F.sum(F.col("likes").cast("long")).alias("total_likes"))
     return _top_groups(grouped, "pais", "total_tweets", k)
@@ -115,9 +125,10 @@ def posts_by_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 DESCRIBED = ["likes", "retweets", "respuestas", "longitud_texto", "tasa_engagement"]
 
 
-def posts_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_describe(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
     """count, mean, sample deviation, min and max of the numeric measures."""
-    df = posts_enrich(spark, data_dir)
+    df = _enriched(spark, data_dir, enriched)
     aggs = []
     for c in DESCRIBED:
         v = F.col(c).cast("double")
@@ -131,20 +142,23 @@ def posts_describe(spark: SparkSession, data_dir: str) -> DataFrame:
         for c in DESCRIBED]))
 
 
-def posts_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts_enrich(spark, data_dir).groupBy("dispositivo").agg(
+def posts_by_device(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    return _enriched(spark, data_dir, enriched).groupBy("dispositivo").agg(
         F.count(F.lit(1)).alias("total"))
 
 
-def posts_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
-    grouped = posts_enrich(spark, data_dir).groupBy("franja_horaria").agg(
+def posts_by_daypart(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = _enriched(spark, data_dir, enriched).groupBy("franja_horaria").agg(
         F.count(F.lit(1)).alias("tweets"), F.sum(F.col("likes").cast("long")).alias("_l"))
     return grouped.select("franja_horaria", "tweets",
                           round_mean(F.col("_l"), F.col("tweets"), 2).alias("avg_likes"))
 
 
-def posts_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    grouped = posts_enrich(spark, data_dir).groupBy("sentimiento").agg(
+def posts_sentiment_share(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = _enriched(spark, data_dir, enriched).groupBy("sentimiento").agg(
         F.count(F.lit(1)).alias("cantidad"),
         F.sum(F.col("likes").cast("long")).alias("_l"),
         F.sum(F.col("retweets").cast("long")).alias("_r"),
@@ -160,9 +174,10 @@ def posts_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
         percentage(F.col("cantidad"), total).alias("porcentaje"))
 
 
-def posts_sentiment_pivot(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def posts_sentiment_pivot(spark: SparkSession, data_dir: str, k: int = 5,
+        enriched: DataFrame | None = None) -> DataFrame:
     """Per-label counts for the k countries with most posts; zero is NULL."""
-    pairs = posts_enrich(spark, data_dir).groupBy("pais", "sentimiento").agg(
+    pairs = _enriched(spark, data_dir, enriched).groupBy("pais", "sentimiento").agg(
         F.count(F.lit(1)).alias("n"))
     top = _top_groups(pairs.groupBy("pais").agg(F.sum("n").alias("n")), "pais", "n", k)
     # top has at most k rows, so broadcasting it is bounded.
@@ -171,36 +186,41 @@ def posts_sentiment_pivot(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
             .agg(F.sum("n")).select("pais", *SENTIMENT_LABELS))
 
 
-def posts_sentiment_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts_enrich(spark, data_dir).groupBy("sentimiento", "nivel_viral").agg(
+def posts_sentiment_by_tier(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    return _enriched(spark, data_dir, enriched).groupBy("sentimiento", "nivel_viral").agg(
         F.count(F.lit(1)).alias("count"))
 
 
-def posts_country_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    grouped = posts_enrich(spark, data_dir).groupBy("pais", "sentimiento").agg(
+def posts_country_sentiment(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = _enriched(spark, data_dir, enriched).groupBy("pais", "sentimiento").agg(
         F.count(F.lit(1)).alias("total"), F.sum(F.col("likes").cast("long")).alias("_l"))
     return grouped.select("pais", "sentimiento", "total",
                           round_mean(F.col("_l"), F.col("total"), 2).alias("avg_likes"))
 
 
-def posts_repost_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    grouped = posts_enrich(spark, data_dir).groupBy("pais").agg(
+def posts_repost_share(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = _enriched(spark, data_dir, enriched).groupBy("pais").agg(
         F.count(F.lit(1)).alias("publicaciones"),
         F.count(F.when(F.col("es_retweet"), 1)).alias("reposts"))
     return grouped.withColumn("pct_reposts",
                               percentage(F.col("reposts"), F.col("publicaciones")))
 
 
-def posts_viral_monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = posts_enrich(spark, data_dir).withColumn(
+def posts_viral_monthly_pivot(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    df = _enriched(spark, data_dir, enriched).withColumn(
         "periodo", period_label(F.col("anio"), F.col("mes")))
     tiers = [BASE_TIER] + sorted(t for t, _ in VIRAL_TIERS)
     return df.groupBy("periodo").agg(*[
         F.count(F.when(F.col("nivel_viral") == t, 1)).alias(t) for t in tiers])
 
 
-def posts_engagement_by_hashtag_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    grouped = posts_enrich(spark, data_dir).groupBy("tiene_hashtag").agg(
+def posts_engagement_by_hashtag_use(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = _enriched(spark, data_dir, enriched).groupBy("tiene_hashtag").agg(
         F.count(F.lit(1)).alias("publicaciones"),
         F.sum(F.col("likes").cast("long")).alias("_l"),
         F.sum(scaled_units(F.col("tasa_engagement"), 4)).alias("_e"),
@@ -211,8 +231,9 @@ def posts_engagement_by_hashtag_use(spark: SparkSession, data_dir: str) -> DataF
         mean_of_rounded(F.col("_e"), F.col("_en"), 4).alias("avg_engagement"))
 
 
-def posts_top_users_by_likes(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    grouped = posts_enrich(spark, data_dir).groupBy("usuario_id").agg(
+def posts_top_users_by_likes(spark: SparkSession, data_dir: str, k: int = 100,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = _enriched(spark, data_dir, enriched).groupBy("usuario_id").agg(
         F.sum(F.col("likes").cast("long")).alias("total_likes"),
         F.count(F.lit(1)).alias("publicaciones"))
     order = [F.col("total_likes").desc(), F.col("usuario_id").asc()]
@@ -221,16 +242,18 @@ def posts_top_users_by_likes(spark: SparkSession, data_dir: str, k: int = 100) -
                       "usuario_id", "total_likes", "publicaciones")
 
 
-def posts_country_language_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    rolled = posts_enrich(spark, data_dir).rollup("pais", "idioma").agg(
+def posts_country_language_rollup(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    rolled = _enriched(spark, data_dir, enriched).rollup("pais", "idioma").agg(
         F.count(F.lit(1)).alias("publicaciones"), F.grouping_id().alias("_g"))
     level = (F.when(F.col("_g") == 0, "detalle").when(F.col("_g") == 1, "pais")
              .otherwise("total"))
     return rolled.select(level.alias("nivel"), "pais", "idioma", "publicaciones")
 
 
-def posts_hour_weekday_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    grouped = (posts_enrich(spark, data_dir).filter(F.col("fecha_ts").isNotNull())
+def posts_hour_weekday_grid(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = (_enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull())
                .groupBy("dia_semana", "hora").agg(
                    F.count(F.lit(1)).alias("publicaciones"),
                    F.sum(scaled_units(F.col("tasa_engagement"), 4)).alias("_e"),
@@ -246,20 +269,23 @@ def hashtag_occurrences(enriched: DataFrame, *keep: str) -> DataFrame:
     return enriched.select(*keep, F.explode(hashtags(F.col("texto"))).alias("hashtag"))
 
 
-def posts_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    occ = hashtag_occurrences(posts_enrich(spark, data_dir))
+def posts_hashtag_counts(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    occ = hashtag_occurrences(_enriched(spark, data_dir, enriched))
     return occ.groupBy("hashtag").agg(F.count(F.lit(1)).alias("apariciones"))
 
 
-def posts_hashtag_top20(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def posts_hashtag_top20(spark: SparkSession, data_dir: str, k: int = 20,
+                        enriched: DataFrame | None = None) -> DataFrame:
     order = [F.col("apariciones").desc(), F.col("hashtag").asc()]
-    top = posts_hashtag_counts(spark, data_dir).orderBy(*order).limit(k)
+    top = posts_hashtag_counts(spark, data_dir, enriched=enriched).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("posicion"),
                       "hashtag", "apariciones")
 
 
-def posts_hashtag_monthly_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    occ = hashtag_occurrences(posts_enrich(spark, data_dir), "anio", "mes")
+def posts_hashtag_monthly_top(spark: SparkSession, data_dir: str, k: int = 10,
+        enriched: DataFrame | None = None) -> DataFrame:
+    occ = hashtag_occurrences(_enriched(spark, data_dir, enriched), "anio", "mes")
     counts = occ.groupBy(period_label(F.col("anio"), F.col("mes")).alias("periodo"),
                          "hashtag").agg(F.count(F.lit(1)).alias("apariciones"))
     w = Window.partitionBy("periodo").orderBy(F.col("apariciones").desc(), F.col("hashtag").asc())
@@ -268,14 +294,15 @@ def posts_hashtag_monthly_top(spark: SparkSession, data_dir: str, k: int = 10) -
             .select("periodo", "puesto", "hashtag", "apariciones"))
 
 
-def posts_hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_hashtag_pairs(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
     """Posts per unordered pair of distinct hashtags used together.
 
     Pairs are formed inside each post's own (sorted, distinct) tag array, so
     no join or shuffle happens before the partial aggregation of pair counts.
     """
     tags = F.array_sort(F.array_distinct(hashtags(F.col("texto"))))
-    posts = posts_enrich(spark, data_dir).select(tags.alias("t")).filter(F.size("t") > 1)
+    posts = _enriched(spark, data_dir, enriched).select(tags.alias("t")).filter(F.size("t") > 1)
     idx = F.sequence(F.lit(0), F.size("t") - 2)
     pairs = F.flatten(F.transform(idx, lambda i: F.transform(
         F.slice(F.col("t"), i + 2, F.size("t")),
@@ -286,8 +313,9 @@ def posts_hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- per-author
 
-def posts_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    grouped = posts_enrich(spark, data_dir).groupBy("usuario_id").agg(
+def posts_user_activity(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    grouped = _enriched(spark, data_dir, enriched).groupBy("usuario_id").agg(
         F.count(F.lit(1)).alias("publicaciones"),
         F.sum(F.col("likes").cast("long")).alias("total_likes"),
         F.sum(F.col("retweets").cast("long")).alias("total_retweets"),
@@ -298,16 +326,18 @@ def posts_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                           percentage(F.col("_rp"), F.col("publicaciones")).alias("pct_reposts"))
 
 
-def posts_user_top_posts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def posts_user_top_posts(spark: SparkSession, data_dir: str, k: int = 3,
+        enriched: DataFrame | None = None) -> DataFrame:
     w = Window.partitionBy("usuario_id").orderBy(F.col("likes").desc(), F.col("tweet_id").asc())
-    ranked = posts_enrich(spark, data_dir).select(
+    ranked = _enriched(spark, data_dir, enriched).select(
         "usuario_id", "tweet_id", "likes", "fecha_ts").withColumn("puesto", F.row_number().over(w))
     return ranked.filter(F.col("puesto") <= k).select(
         "usuario_id", "puesto", "tweet_id", "likes", "fecha_ts")
 
 
-def posts_user_post_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    timed = posts_enrich(spark, data_dir).filter(F.col("fecha_ts").isNotNull()).select(
+def posts_user_post_gaps(spark: SparkSession, data_dir: str,
+        enriched: DataFrame | None = None) -> DataFrame:
+    timed = _enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull()).select(
         "tweet_id", "usuario_id", "fecha_ts", "likes")
     scanned = running_scan(timed, "usuario_id", "fecha_ts", ["tweet_id"],
                            sums={"likes_acumulados": F.col("likes").cast("long")},
@@ -318,8 +348,9 @@ def posts_user_post_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "likes_acumulados")
 
 
-def posts_user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    timed = posts_enrich(spark, data_dir).filter(F.col("fecha_ts").isNotNull()).select(
+def posts_user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800,
+        enriched: DataFrame | None = None) -> DataFrame:
+    timed = _enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull()).select(
         "tweet_id", "usuario_id", "fecha_ts", "likes")
     with_prev = running_scan(timed, "usuario_id", "fecha_ts", ["tweet_id"], previous="_prev")
     starts = with_prev.withColumn("_start", F.when(
@@ -333,8 +364,9 @@ def posts_user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1
         F.sum(F.col("likes").cast("long")).alias("total_likes")).drop("_session")
 
 
-def posts_daily_country_rolling(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    daily = (posts_enrich(spark, data_dir).filter(F.col("fecha_ts").isNotNull())
+def posts_daily_country_rolling(spark: SparkSession, data_dir: str, days: int = 7,
+        enriched: DataFrame | None = None) -> DataFrame:
+    daily = (_enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull())
              .groupBy("pais", F.to_date("fecha_ts").alias("dia"))
              .agg(F.count(F.lit(1)).alias("n")))
     spans = daily.groupBy("pais").agg(F.min("dia").alias("a"), F.max("dia").alias("b"))
