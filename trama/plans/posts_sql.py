@@ -332,3 +332,24 @@ POSTS_QUALITY_PROFILE_SQL = " UNION ALL ".join(
     for c in ["tweet_id", "usuario_id", "texto", "fecha_publicacion", "likes", "retweets",
               "respuestas", "idioma", "pais", "dispositivo", "sentimiento", "es_retweet",
               "num_hashtags", "longitud_texto"])
+
+# Exports and incremental / streamed tables equal these tables.
+POSTS_EXPORT_VIRAL_SQL = "WITH " + ENRICHED_POSTS_CTE + " SELECT * FROM enriched WHERE nivel_viral = 'viral'"
+
+POSTS_EXPORT_PARTITIONED_SQL = "WITH " + ENRICHED_POSTS_CTE + """
+SELECT * REPLACE (nullif(pais, '') AS pais) FROM enriched"""
+
+POSTS_STREAM_MONTHLY_SQL = "WITH " + ENRICHED_POSTS_CTE + """
+SELECT anio, mes, count(*) AS total_tweets, CAST(sum(likes) AS BIGINT) AS total_likes
+FROM enriched GROUP BY anio, mes"""
+
+POSTS_STREAM_HOURLY_ON_TIME_SQL = f"""WITH q AS (
+  SELECT tweet_id, trim(upper(pais), ' ') AS pais,
+    CASE WHEN regexp_full_match(fecha_publicacion, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime(fecha_publicacion, '%Y-%m-%d %H:%M:%S') END AS ts,
+    CAST(try_strptime(regexp_extract(archivo, '/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1), '%Y/%m/%d') AS TIMESTAMP) AS llegada
+  FROM posts_raw WHERE {VALID_ROW}
+)
+SELECT date_trunc('hour', ts) AS ventana_inicio, pais, count(DISTINCT tweet_id) AS publicaciones
+FROM q WHERE ts IS NOT NULL AND ts >= llegada - INTERVAL 48 HOUR
+GROUP BY 1, 2"""
