@@ -16,11 +16,13 @@ FIELDS = ["tweet_id", "usuario_id", "texto", "fecha_publicacion", "likes", "retw
           "num_hashtags", "longitud_texto"]
 INT_FIELDS = {"likes", "retweets", "respuestas", "num_hashtags", "longitud_texto"}
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# One field: quoted (doubled quotes inside) or bare. Possessive quantifiers
+# keep Java's matcher from recursing once per character on long texts.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # A whole well-formed record: fields separated by commas.
-RECORD = "^" + _FIELD + "(?:," + _FIELD + ")*$"
-# Commas outside quotes: followed by an even number of quote characters.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+RECORD = "^" + _FIELD + "(?:," + _FIELD + ")*+$"
+# Each field followed by its comma (a comma is appended to the line).
+FIELD_AND_COMMA = "(" + _FIELD + "),"
 INT_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -45,7 +47,7 @@ def parse_post_lines(lines: DataFrame, file_col: str = "archivo", line_col: str
     Line 1 of every file is its header and blank lines are skipped.
     """
     body = lines.filter((F.col(line_col) != 1) & (F.trim(F.col(text_col)) != ""))
-    parts = F.split(F.col(text_col), SEPARATOR)
+    parts = F.regexp_extract_all(F.concat(F.col(text_col), F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
     staged = body.select(file_col, line_col, text_col, parts.alias("_f"))
     ok = F.col(text_col).rlike(RECORD) & (F.size("_f") == len(FIELDS))
     quarantine = staged.filter(~ok).select(file_col, line_col, text_col)

@@ -19,7 +19,9 @@ from trama.functions import rdf_terms as T
 
 _IRI = r'<([^<>"{}|^`\\\x00-\x20]*)>'
 _BNODE = r"_:([A-Za-z0-9_](?:[A-Za-z0-9_.\-]*[A-Za-z0-9_\-])?)"
-_LITERAL = (r'"((?:[^"\\\n\r]|\\[tbnrf"\'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*)"'
+# A literal: escapes or runs of plain characters, taken possessively so the
+# matcher does not recurse once per character on long texts.
+_LITERAL = (r'"((?:[^"\\\n\r]++|\\[tbnrf"\'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+)"'
             r"(?:@([a-zA-Z]+(?:-[a-zA-Z0-9]+)*)|\^\^" + _IRI + r")?")
 # One statement: subject, predicate, object, final dot, optional comment.
 STATEMENT = (r"^(?:" + _IRI + "|" + _BNODE + r")[ \t]+" + _IRI + r"[ \t]*(?:"
