@@ -146,3 +146,21 @@ def test_stratified_sample_is_repeatable_and_within_bounds(spark):
     for row in one.groupBy("g").count().collect():
         n = 20000 / 3
         assert abs(row["count"] - 0.05 * n) <= 4 * (0.05 * n) ** 0.5 + 2
+
+
+def test_sessionize_equals_plain_window(spark):
+    from trama.operators.ordered_scan import sessionize
+    # made-up posting times: pauses just under, at and over the gap, crossing buckets
+    steps = [0, 100, 1800, 1801, 50, 3000, 10, 1799, 1801, 7200, 5, 5]
+    rows, t = [], 0
+    for i, s in enumerate(steps * 3):
+        t += s
+        rows.append((f"u{i % 2}", dt.datetime(2024, 1, 1) + dt.timedelta(seconds=t)))
+    df = spark.createDataFrame(rows, "usuario_id string, fecha_ts timestamp")
+    got = sessionize(df, "usuario_id", "fecha_ts", 1800, bucket_seconds=600)
+    w = Window.partitionBy("usuario_id").orderBy("fecha_ts")
+    gap = F.unix_seconds("fecha_ts") - F.unix_seconds(F.lag("fecha_ts").over(w))
+    start = F.when(gap.isNull() | (gap > 1800), 1).otherwise(0)
+    plain = df.withColumn("_s", start).withColumn(
+        "sesion", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
+    assert sorted(got.collect()) == sorted(plain.drop("_s").collect())

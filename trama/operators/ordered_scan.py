@@ -67,3 +67,39 @@ def running_scan(df: DataFrame, key: str, ts: str, tiebreak: list[str],
         out[name] = F.coalesce(F.col(f"_prior_{name}"), F.lit(0)) + F.col(f"_local_{name}")
     helper = [c for c in joined.columns if c.startswith("_")]
     return joined.withColumns(out).drop(*helper)
+
+
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, name: str = "sesion",
+               bucket_seconds: int = 3600) -> DataFrame:
+    """Number each key's sessions: a new one starts at the key's first row and
+    after every pause longer than ``gap_seconds``.
+
+    One bucketed pass: inside a (key, bucket) the pauses between neighbours
+    are local; whether a bucket's first row starts a session depends only on
+    the previous bucket's last time, which the small per-bucket table holds.
+    Rows with NULL ts must be filtered out beforehand.
+    """
+    b = "_bucket"
+    secs = F.unix_seconds(F.col(ts))
+    staged = df.withColumn(b, time_bucket(F.col(ts), bucket_seconds))
+    local = Window.partitionBy(key, b).orderBy(F.col(ts))
+    prev = F.lag(secs).over(local)
+    staged = staged.withColumn("_inner", F.when(prev.isNotNull() & (secs - prev > gap_seconds), 1)
+                               .otherwise(0))
+    staged = staged.withColumn("_inner_cum", F.sum("_inner").over(
+        local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_bucket = staged.groupBy(key, b).agg(
+        F.min(secs).alias("_first"), F.max(secs).alias("_last"),
+        F.sum("_inner").alias("_inner_n"))
+    order = Window.partitionBy(key).orderBy(b)
+    prev_last = F.lag("_last").over(order)
+    first_flag = F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_seconds), 1).otherwise(0)
+    with_flag = per_bucket.withColumn("_first_flag", first_flag)
+    prior = with_flag.select(
+        key, b, "_first_flag",
+        F.coalesce(F.sum(F.col("_first_flag") + F.col("_inner_n")).over(
+            order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_prior"))
+    joined = staged.join(prior, [key, b], "inner")
+    number = (F.col("_prior") + F.col("_first_flag") + F.col("_inner_cum")).cast("long")
+    helper = [c for c in joined.columns if c.startswith("_")]
+    return joined.withColumn(name, number).drop(*helper)

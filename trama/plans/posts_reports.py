@@ -15,7 +15,7 @@ from trama.functions.numeric import (mean_of_rounded, percentage, round_mean,
 from trama.functions.shape import fixed_rows
 from trama.functions.text import code_points, hashtag_token_count, hashtags
 from trama.functions.timeparse import landing_day, parse_post_time, period_label
-from trama.operators.ordered_scan import running_scan
+from trama.operators.ordered_scan import running_scan, sessionize
 from trama.operators.posts_cleaning import (CLEAN_COLUMNS, RAW_COLUMNS,
                                             SENTIMENT_LABELS, clean_posts,
                                             passes_row_checks, quarantine_reasons,
@@ -351,13 +351,8 @@ def posts_user_post_gaps(spark: SparkSession, data_dir: str,
 def posts_user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800,
         enriched: DataFrame | None = None) -> DataFrame:
     timed = _enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull()).select(
-        "tweet_id", "usuario_id", "fecha_ts", "likes")
-    with_prev = running_scan(timed, "usuario_id", "fecha_ts", ["tweet_id"], previous="_prev")
-    starts = with_prev.withColumn("_start", F.when(
-        F.col("_prev").isNull()
-        | (F.unix_seconds("fecha_ts") - F.unix_seconds("_prev") > gap_seconds), 1).otherwise(0))
-    numbered = running_scan(starts, "usuario_id", "fecha_ts", ["tweet_id"],
-                            sums={"_session": F.col("_start").cast("long")})
+        "usuario_id", "fecha_ts", "likes")
+    numbered = sessionize(timed, "usuario_id", "fecha_ts", gap_seconds, name="_session")
     return numbered.groupBy("usuario_id", "_session").agg(
         F.min("fecha_ts").alias("inicio"), F.max("fecha_ts").alias("fin"),
         F.count(F.lit(1)).alias("publicaciones"),
