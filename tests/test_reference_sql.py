@@ -2,7 +2,7 @@
 
 import pytest
 
-from oracle import compare
+from sql_reference import compare
 from trama.plans import films_catalogue, films_sql, graph_reports, ingest_jobs
 from trama.plans import posts_jobs, posts_reports, posts_sql
 

@@ -42,7 +42,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-7, max_rounds: int = 200) -> DataFrame:
+             tol: float = 1e-6, max_rounds: int = 200) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     ``edges`` holds distinct (src, dst); ``nodes`` holds every node once
