@@ -122,7 +122,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
         tokens = {rank: token for token, rank in parse_ranks(lines).items()}
         for batch in batches:
             at = batch.schema.get_field_index("ids")
-            joined = [b"".join(map(tokens.__getitem__, ids.values.to_pylist())) if ids.is_valid else None
+            joined = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else None
                       for ids in batch.column(at)]
             yield batch.append_column("bytes", pa.array(joined, pa.binary()))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trama.llm import byte_pairs, packing
+from trama.llm import byte_pairs, packing, quality_rules
 from trama.sources.tables import read_table
 
 
@@ -24,3 +24,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of all documents and whether the quality rules keep them."""
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *quality_rules.METRICS, "base_failed", "kept", "removed_words")
