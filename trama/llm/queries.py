@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trama.llm import byte_pairs, packing, quality_rules
+from trama.llm import byte_pairs, packing, quality_rules, repeated_spans
 from trama.sources.tables import read_table
 
 
@@ -30,3 +30,11 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of all documents and whether the quality rules keep them."""
     judged = quality_rules.judge(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *quality_rules.METRICS, "base_failed", "kept", "removed_words")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in stretches of 200 bytes or more, and a digest of the rest."""
+    cut = repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
