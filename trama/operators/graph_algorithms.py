@@ -19,30 +19,24 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst",
-                       max_rounds: int = 64) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """All (src, dst) pairs joined by a path of one or more edges.
 
-    Path doubling: each round joins the known pairs with themselves, so a
-    chain of length L needs about log2(L) rounds. Cycles end because the
-    pair set stops growing.
+    Each round extends only the pairs that the last one found, by one edge, and
+    keeps those not seen before. It ends when there is none, cycles included.
     """
-    reach = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
-    size = reach.count()
-    for _ in range(max_rounds):
-        step = (reach.alias("x").join(reach.alias("y"), F.col("x.b") == F.col("y.a"))
-                .select(F.col("x.a").alias("a"), F.col("y.b").alias("b")))
-        grown = _cut(reach.union(step).distinct())
-        new_size = grown.count()
-        reach = grown
-        if new_size == size:
-            break
-        size = new_size
+    steps = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
+    reach = new = steps
+    while not new.isEmpty():
+        further = (new.join(steps.select(F.col("a").alias("b"), F.col("b").alias("c")), "b")
+                   .select("a", F.col("c").alias("b")).distinct())
+        new = _cut(further.join(reach, ["a", "b"], "left_anti"))
+        reach = _cut(reach.union(new))
     return reach.select(F.col("a").alias(src), F.col("b").alias(dst))
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-6, max_rounds: int = 200) -> DataFrame:
+             tol: float = 1e-6) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     ``edges`` holds distinct (src, dst); ``nodes`` holds every node once
@@ -58,7 +52,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                 .select("node", F.coalesce("deg", F.lit(0)).alias("deg")))
     links = _cut(edges.join(outdeg.withColumnRenamed("node", "src"), "src"))
     ranks = base.select("node", "deg", F.lit(1.0 / n).alias("rank"))
-    for _ in range(max_rounds):
+    while True:
         contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node"))
                    .agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow")))
@@ -77,28 +71,40 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     return ranks.select("node", "rank")
 
 
-def bipartite_components(links: DataFrame, item: str, member: str,
-                         max_rounds: int = 10_000) -> DataFrame:
-    """Components of members linked through shared items.
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """The component of every node that a link to another node reaches, as (node, component).
 
-    Two members are linked when some item holds both. Labels propagate
-    member -> item -> member, each round taking the least label seen; no
-    member pairs are ever formed, so a large item costs one row per member.
-    Returns (member, component) with component the least member of its
-    component.
+    A component is named by its least node. Each round first links the larger
+    neighbours of a node to its least neighbour and then the smaller ones, so
+    paths shrink to stars in a number of rounds that grows with the logarithm
+    of the longest path. Rounds end when no link changes.
     """
-    edges = _cut(links.select(F.col(item).alias("i"), F.col(member).alias("m")).distinct())
-    labels = _cut(edges.select("m").distinct().withColumn("label", F.col("m")))
-    for _ in range(max_rounds):
-        item_label = (edges.join(labels, "m").groupBy("i")
-                      .agg(F.min("label").alias("label")))
-        offered = (edges.join(item_label, "i").groupBy("m")
-                   .agg(F.min("label").alias("offer")))
-        new = _cut(labels.join(offered, "m", "left").select(
-            "m", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("changed")))
-        changed = new.filter("changed").limit(1).count()
-        labels = new.drop("changed")
-        if changed == 0:
+    links = _cut(edges.where(F.col(a) != F.col(b))
+                 .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    before = None
+    while True:
+        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if now == before:
             break
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
+        before = now
+        both = links.union(links.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        links = _cut(larger.join(least, "u")
+                     .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                             F.col("m").alias("v")).distinct())
+    return links.union(links.select("v", "v").distinct()).toDF("node", "component")
+
+
+def bipartite_components(links: DataFrame, item: str, member: str) -> DataFrame:
+    """Components of members linked through shared items, as (member, component).
+
+    Two members are linked when some item holds both. Items are nodes too, so
+    no member pairs are ever formed and a large item costs one row per member.
+    The component is named by its least member.
+    """
+    # The prefixes keep the two kinds apart and sort members first.
+    nodes = links.select(F.concat(F.lit("i"), item).alias("a"), F.concat(F.lit("-"), member).alias("b"))
+    found = connected_components(nodes, "a", "b").where(F.col("node").startswith("-"))
+    return found.select(F.substring("node", 2, 1 << 30).alias(member), F.substring("component", 2, 1 << 30).alias("component"))
