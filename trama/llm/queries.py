@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trama.llm import byte_pairs, packing, quality_rules, repeated_spans
+from trama.llm import byte_pairs, packing, quality_rules, repeated_spans, shingle_join
 from trama.sources.tables import read_table
 
 
@@ -38,3 +38,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and its number of links."""
+    return shingle_join.near_duplicates(read_table(spark, data_dir, "documents")).drop("doc")
