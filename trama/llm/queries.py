@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trama.llm import byte_pairs, packing, quality_rules, repeated_spans, shingle_join
+from trama.llm import (byte_pairs, credential_links, norm_buckets, packing, pseudonyms, quality_rules,
+                       repeated_spans, shingle_join, suffix_tree)
 from trama.sources.tables import read_table
 
 
@@ -43,3 +44,34 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, and its number of links."""
     return shingle_join.near_duplicates(read_table(spark, data_dir, "documents")).drop("doc")
+
+
+def documents_with_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the credentials in every document."""
+    found = credential_links.find_credentials(read_table(spark, data_dir, "documents"))
+    counts = [credential_links.number_of(kind).alias(f"n_{kind}") for kind, *_ in credential_links.STRONG]
+    return found.select("doc_id", *counts,
+                        F.sha2(credential_links.written("strong").cast("binary"), 256).alias("base_sha256"),
+                        credential_links.written("spans").alias("spans"))
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a word-frequency model and a suffix tree, both learned from six in seven."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return suffix_tree.score(docs, held_out)
+
+
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms of the same format."""
+    return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                   os.environ.get("PSEUDONYM_KEY", "change this key"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, in 1/1024 steps."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = vectors.where(usable).select("vec_id", whole.alias("vector"))
+    return norm_buckets.top_products(rows.where("vec_id % 100 = 0"), rows, 10)

@@ -230,27 +230,51 @@ def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
+def _kept(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    stops = [0, *(x for span in spans for x in span), len(text)]
+    return b"".join(text[a:b] for a, b in zip(stops[::2], stops[1::2], strict=True))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the merged spans and the remaining bytes in place of spans."""
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    for batch in batches:
+        for rows, data, bounds in text_slices(batch):
+            raw = data.tobytes()
+            removed = [merged(s) for s in rows["spans"].to_pylist()]
+            kept = [_kept(raw[a:b], s) for a, b, s in zip(bounds, bounds[1:], removed)]
+            yield pa.record_batch([rows["doc_id"], pa.array(np.diff(bounds)), pa.array(
+                [[{"start": a, "end": b} for a, b in s] for s in removed], span), pa.array(kept, pa.binary())],
+                ["doc_id", "n_bytes", "removed", "kept"])
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Return doc_id, n_bytes, removed (merged spans of repeated bytes) and kept (the other bytes) of every row.
 
     Every byte within a 200-byte string that also starts elsewhere, in the same
     or another document, is removed, its first occurrence too. A null text is
     empty. A repeated row is the same document again, not another occurrence.
+    Other columns are ignored.
     """
+    rows = docs.select(F.col("doc_id").cast("long"), "text", document_key().alias("doc"))
+    return rows.join(repeated_spans(docs), "doc", "left").select("doc_id", "text", "spans").mapInArrow(
+        _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """docs with the repeated bytes removed from text; other columns and all rows stay.
+
+    A character that loses some of its bytes goes whole. A null text stays null.
+    """
+    names = docs.columns
+    at = names.index("text")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, bounds in text_slices(batch):
-                removed, kept = [], []
-                for k, spans in enumerate(rows["spans"].to_pylist()):
-                    text = data[bounds[k]:bounds[k + 1]].tobytes()
-                    spans = merged(spans)
-                    stops = [0, *(x for span in spans for x in span), len(text)]
-                    removed.append([{"start": a, "end": b} for a, b in spans])
-                    kept.append(b"".join(text[a:b] for a, b in zip(stops[::2], stops[1::2], strict=True)))
-                yield pa.record_batch([rows["doc_id"], pa.array(np.diff(bounds)), pa.array(removed, pa.list_(
-                    pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()), rows["doc"]],
-                    ["doc_id", "n_bytes", "removed", "kept", "doc"])
+            texts = batch.column(at).to_pylist()
+            spans = batch.column(len(names)).to_pylist()
+            new = [_kept(t.encode(), merged(s)).decode(errors="ignore") if s else t for t, s in zip(texts, spans, strict=True)]
+            yield pa.record_batch([pa.array(new, pa.string()) if k == at else batch.column(k) for k in range(len(names))], names)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", document_key().alias("doc"))
-    return rows.join(repeated_spans(docs), "doc", "left").select("doc_id", "text", "spans", "doc").mapInArrow(
-        cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, doc long")
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc")).join(repeated_spans(docs), "doc", "left")
+    return rows.select("row.*", F.col("spans").alias("_spans")).mapInArrow(cut, docs.schema)
