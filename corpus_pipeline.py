@@ -10,12 +10,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trama.llm import credential_links, packing, quality_rules, repeated_spans, shingle_join
 from trama.llm.arrow_text import stored
 from trama.sources.tables import read_table
 
 
+def counted(docs: DataFrame) -> DataFrame:
+    """Bring n_chars in line with a changed text, where docs has it."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     return quality_rules.keep_good(docs)
@@ -28,12 +34,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def fresh_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages of 200 bytes or more that occur more than once."""
-    return repeated_spans.without_repeats(docs)
+    return counted(repeated_spans.without_repeats(docs))
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask credentials."""
-    return credential_links.mask_credentials(docs)
+    return counted(credential_links.mask_credentials(docs))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
