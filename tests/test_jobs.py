@@ -1,9 +1,13 @@
 """Versioned tables, incremental loads and exports on small rows built here."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from trama.operators.posts_cleaning import RAW_COLUMNS, clean_posts
-from trama.plans.posts_jobs import apply_loads, read_partitioned, write_partitioned
+from trama.plans.posts_jobs import add_loads, clean_table, read_partitioned, write_partitioned, write_summary_csv
+from trama.sources.results import EXACT_CSV
+from trama.streaming import posts_stream
 from trama.operators.posts_features import enrich_posts
 from trama.sources.versioned import VersionedTable
 from test_posts_rules import raw
@@ -31,10 +35,41 @@ def _loads(spark):
 def test_incremental_loads_any_order_and_repeats(spark, scratch):
     a, b = _loads(spark)
     expected = sorted(clean_posts(a.unionByName(b)).collect())
-    forward = apply_loads(spark, f"{scratch}/fw", [a, b])
-    backward = apply_loads(spark, f"{scratch}/bw", [b, a, b, a])
-    assert sorted(forward.collect()) == expected == sorted(backward.collect())
-    assert {r.tweet_id: r.likes for r in forward.collect()} == {"t1": 10, "t2": 2}
+    for order, root in (([a, b], f"{scratch}/fw"), ([b, a, b, a], f"{scratch}/bw")):
+        for load in order:
+            add_loads(load, root)
+        assert sorted(clean_table(spark, root).collect()) == expected
+    assert {r.tweet_id: r.likes for r in clean_table(spark, root).collect()} == {"t1": 10, "t2": 2}
+
+
+def test_a_load_writes_only_its_own_files(spark, scratch):
+    a, b = _loads(spark)
+    add_loads(a, f"{scratch}/t")
+    before = {p: p.stat().st_mtime_ns for p in Path(f"{scratch}/t").rglob("*.parquet")}
+    add_loads(b, f"{scratch}/t")
+    after = {p: p.stat().st_mtime_ns for p in Path(f"{scratch}/t").rglob("*.parquet")}
+    assert before and before.items() < after.items()
+
+
+def test_streams_take_files_in_any_order_and_with_new_progress(spark, scratch):
+    # The first file to arrive holds a post dated years ahead of the others.
+    days = [("2031/06/02", "2031-06-01 10:00:00"), ("2024/06/02", "2024-06-01 10:00:00"), ("2024/01/02", "2024-01-01 10:00:00")]
+    for k, (day, at) in enumerate(days):
+        rows = raw(spark, [dict(archivo=f"landing/tweets/{day}/f.csv", tweet_id=f"t{k}", pais="CO", fecha_publicacion=at)])
+        rows.write.mode("append").parquet(f"{scratch}/landing")
+        # Each file meets a job that knows nothing of what was done before.
+        for start, table in ((posts_stream.start_clean_stream, "posts"), (posts_stream.start_hourly_stream, "hours")):
+            start(spark, f"{scratch}/landing", f"{scratch}/{table}", f"{scratch}/{table}-progress-{k}", max_files=1).awaitTermination()
+    assert {r.tweet_id for r in posts_stream.clean_table(spark, f"{scratch}/posts").collect()} == {"t0", "t1", "t2"}
+    assert sorted(r.publicaciones for r in posts_stream.hourly_table(spark, f"{scratch}/hours").collect()) == [1, 1, 1]
+
+
+def test_csv_keeps_every_text(spark, scratch):
+    texts = ["\tCO", "CO ", " CO", 'a "b" \\ c', "two\nlines", "x,y", None]
+    rows = spark.createDataFrame([(t, k) for k, t in enumerate(texts)], "pais string, n int")
+    write_summary_csv(rows, f"{scratch}/csv", ["pais"])
+    back = spark.read.schema(rows.schema).options(**EXACT_CSV).csv(f"{scratch}/csv")
+    assert {r.n: r.pais for r in back.collect()} == dict(enumerate(texts))
 
 
 def test_partitioned_export_round_trip(spark, scratch):

@@ -21,6 +21,8 @@ DOC = """<?xml version="1.0"?>
   </c:Pelicula>
   <rdf:Description rdf:nodeID="p1"><dc:title>Premio</dc:title></rdf:Description>
 </rdf:RDF>"""
+from pyspark.sql import functions as F
+from trama.functions.timeparse import parse_post_time
 
 
 def test_rdfxml_document():
@@ -111,3 +113,22 @@ def test_csv_lines(spark):
     assert got["t2"].texto is None and got["t2"].likes == 3 and got["t2"].retweets is None
     assert got["t2"].respuestas is None
     assert sorted(r.linea for r in quarantine.collect()) == [4, 6]
+
+
+def test_ntriples_statements_at_the_edge_of_the_grammar(spark):
+    good = ["<http://e/a><http://e/p><http://e/b>.", r"<http://e/\u00e9> <http://e/p> \"x\" .", "_:ñu <http://e/p> _:b.c .",
+            r'<http://e/a> <http://e/p> "\U0001F600" .']
+    bad = [r'<http://e/a> <http://e/p> "\U00110000" .', r'<http://e/a> <http://e/p> "\uD800" .', "<http://e/a> <http://e/p> .",
+           '<http://e/a> <http://e/p> "x" .\n' + "<y"]
+    lines = spark.createDataFrame([("f", k, t.replace('\\"', '"')) for k, t in enumerate(good + bad)],
+                                  "archivo string, linea long, contenido string")
+    triples, quarantine = rdf_text.parse_ntriples(lines)
+    assert sorted(r.linea for r in quarantine.collect()) == [4, 5, 6, 7]
+    assert {"http://e/é", "http://e/a"} <= {r.s for r in triples.collect()}
+    assert "\U0001F600" in {r.o for r in triples.collect()}
+
+
+def test_a_final_line_break_is_no_part_of_a_value(spark):
+    row = spark.createDataFrame([("98\n", "2024-01-02 03:04:05\n")], "n string, t string").select(
+        T.valid_integer(F.col("n")).alias("n"), parse_post_time(F.col("t")).alias("t")).first()
+    assert (row.n, row.t) == (False, None)

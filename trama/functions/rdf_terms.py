@@ -31,9 +31,9 @@ XSD_DATETIME = XSD + "dateTime"
 
 TRIPLE_COLUMNS = ["s", "p", "o", "o_kind", "o_type", "o_lang"]
 
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-GYEAR_SHAPE = r"^[0-9]{4}$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+GYEAR_SHAPE = r"^[0-9]{4}\z"
 
 
 def term(value: Column, kind: Column, dtype: Column, lang: Column) -> Column:

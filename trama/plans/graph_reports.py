@@ -11,7 +11,8 @@ from trama.operators.graph_patterns import as_set, bgp, describe
 from trama.plans.films_catalogue import ACTOR, DISTRIBUTOR, PELICULA, TYPE, Var, graph, listing
 from trama.sources import rdf_text
 from trama.sources.tables import read_table
-from trama.session import work_dir
+from trama.sources.results import EXACT_CSV
+from trama.session import fresh_work_dir
 
 
 def graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def films_costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_export_turtle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every distinct triple as one self-contained Turtle line."""
     lines = rdf_text.turtle_lines(graph(spark, data_dir))
-    dest = out_dir or work_dir(spark, "exports", "graph_turtle")
+    dest = out_dir or fresh_work_dir(spark, "graph_turtle")
     lines.write.mode("overwrite").text(dest)
     return spark.read.text(dest).withColumnRenamed("value", "linea")
 
@@ -115,12 +116,11 @@ def graph_export_turtle(spark: SparkSession, data_dir: str, out_dir: str | None
 def graph_results_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the film listing as JSON lines and headed CSV; read JSON back."""
     rows = listing(graph(spark, data_dir))
-    dest = out_dir or work_dir(spark, "exports", "films_listing")
+    dest = out_dir or fresh_work_dir(spark, "films_listing")
     rows.write.mode("overwrite").json(f"{dest}/json")
-    rows.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd") \
-        .csv(f"{dest}/csv")
+    rows.write.mode("overwrite").options(**EXACT_CSV).csv(f"{dest}/csv")
     return spark.read.schema(rows.schema).json(f"{dest}/json")
 
 
 def read_results_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    return spark.read.schema(schema).options(**EXACT_CSV).csv(path)

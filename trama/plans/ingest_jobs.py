@@ -18,6 +18,7 @@ from trama.plans.films_catalogue import graph, subgraph_3d
 from trama.plans.posts_reports import posts_clean
 from trama.session import fresh_work_dir
 from trama.sources import posts_csv, rdf_text, rdfxml
+from trama.sources.results import write_report
 from trama.sources.tables import read_table
 from trama.sources.versioned import VersionedTable
 
@@ -91,6 +92,7 @@ def films_3d_subgraph(spark: SparkSession, data_dir: str, out_dir: str | None =
     built.write.mode("overwrite").parquet(f"{dest}/triples")
     saved = spark.read.parquet(f"{dest}/triples")
     rdf_text.turtle_lines(saved).write.mode("overwrite").text(f"{dest}/turtle")
+    write_report(spark, dest, triples=saved.count())
     return saved
 
 

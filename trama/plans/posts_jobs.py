@@ -8,15 +8,15 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from trama.functions.text import code_points, hashtag_token_count
-from trama.operators.posts_cleaning import (CLEAN_COLUMNS, RAW_COLUMNS, normalize,
-                                            passes_row_checks, rank_deliveries)
+from trama.operators.posts_cleaning import CLEAN_COLUMNS, RAW_COLUMNS, clean_posts, passes_row_checks
 from trama.operators.posts_features import enrich_posts
 from trama.plans import posts_reports as R
 from trama.session import fresh_work_dir
+from trama.sources.results import EXACT_CSV, write_report
 from trama.sources.tables import read_table, use_utc
-from trama.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -34,17 +34,13 @@ def write_viral(enriched: DataFrame, path: str) -> int:
     return written
 
 
-def write_partitioned(enriched: DataFrame, path: str, by=("pais", "anio"),
-                      files_per_partition: int = 8) -> None:
+def write_partitioned(enriched: DataFrame, path: str, by=("pais", "anio")) -> None:
     """Overwrite the enriched table partitioned by country, then year.
 
-    Rows are spread over up to ``files_per_partition`` writers per
-    (pais, anio) by a hash of tweet_id, so a country holding a large share
-    of posts does not funnel into one task.
+    Rebalancing gathers the rows of a partition, but lets Spark split a large
+    one over as many writers as its size asks for.
     """
-    spread = F.pmod(F.xxhash64("tweet_id"), F.lit(files_per_partition))
-    (enriched.repartition(*[F.col(c) for c in by], spread)
-     .write.mode("overwrite").partitionBy(*by).parquet(path))
+    enriched.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -55,12 +51,13 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
 def write_summary_csv(summary: DataFrame, path: str, order: list[str]) -> None:
     """Overwrite one headed CSV file; the summary is small by construction."""
     (summary.orderBy(*[F.col(c).asc_nulls_first() for c in order]).coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").options(**EXACT_CSV).csv(path))
 
 
 def posts_export_viral(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     dest = out_dir or fresh_work_dir(spark, "posts_viral")
-    write_viral(R.posts_enrich(spark, data_dir), dest)
+    written = write_viral(R.posts_enrich(spark, data_dir), dest)
+    write_report(spark, dest, filas_escritas=written)
     return spark.read.parquet(dest)
 
 
@@ -121,46 +118,38 @@ def posts_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 # --------------------------------------------------------- incremental loads
 
-def merge_deliveries(stored: DataFrame | None, load: DataFrame) -> DataFrame:
-    """Winning raw delivery per tweet_id after adding one load.
+def add_by_file(rows: DataFrame, path: str) -> None:
+    """Store rows apart for each landing file (archivo), leaving all other files' rows alone.
 
-    Only rows passing the row checks take part, so failing rows never touch
-    stored posts. The choice rule is a total order, so loads may come in any
-    order and applying one twice changes nothing.
+    Loading a file again replaces its rows, so a load that was stopped or runs
+    twice neither loses nor doubles any, in whatever order files arrive.
     """
-    checked = load.filter(passes_row_checks()).select(*RAW_COLUMNS)
-    pool = checked if stored is None else stored.select(*RAW_COLUMNS).unionByName(checked)
-    return rank_deliveries(pool).filter(F.col("_entrega") == 1).drop("_entrega")
+    (rows.hint("rebalance", "archivo").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("archivo").parquet(path))
 
 
-def apply_loads(spark: SparkSession, table_root: str, loads: list[DataFrame]) -> DataFrame:
-    """Apply landing loads to the persistent clean table, one commit each.
+def add_loads(rows: DataFrame, table_root: str) -> None:
+    """Add landing files, given as their raw rows, to the persistent posts table."""
+    add_by_file(rows.filter(passes_row_checks()).select(*RAW_COLUMNS), table_root)
 
-    The table keeps the winning raw deliveries and a ledger of applied
-    files. A load's files already in the ledger are skipped, also after a
-    restart; a load stopped half-way never committed, so it left no change.
-    Returns the clean table (14 columns).
-    """
-    table = VersionedTable(spark, table_root)
-    for load in loads:
-        stored, ledger = table.read("posts"), table.read("ledger")
-        pending = load if ledger is None else load.join(ledger, "archivo", "left_anti")
-        files = pending.select("archivo").distinct()
-        merged = merge_deliveries(stored, pending)
-        new_ledger = files if ledger is None else ledger.unionByName(files).distinct()
-        table.commit({"posts": merged, "ledger": new_ledger})
-    return normalize(table.read("posts"))
+
+def clean_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The persistent table as clean posts: the winning delivery of each post over all files loaded."""
+    return clean_posts(spark.read.schema(raw_schema()).parquet(table_root))
+
+
+def raw_schema() -> StructType:
+    ints = {"likes", "retweets", "respuestas", "num_hashtags", "longitud_texto"}
+    return StructType([StructField(c, IntegerType() if c in ints else StringType()) for c in RAW_COLUMNS])
 
 
 def posts_incremental_upsert(spark: SparkSession, data_dir: str,
                              table_root: str | None = None) -> DataFrame:
-    """Merge the landing files into a persistent clean table, year by year."""
+    """Merge the landing files into a persistent clean table, each file a load of its own."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "posts_raw")
-    year = F.regexp_extract("archivo", r"/([0-9]{4})/[0-9]{2}/[0-9]{2}/", 1)
-    years = sorted(r[0] for r in raw.select(year.alias("y")).distinct().collect())
-    loads = [raw.filter(year == y) for y in years]
-    return apply_loads(spark, table_root or fresh_work_dir(spark, "posts_table"), loads)
+    root = table_root or fresh_work_dir(spark, "posts_table")
+    add_loads(read_table(spark, data_dir, "posts_raw"), root)
+    return clean_table(spark, root)
 
 
 # ---------------------------------------------------------------- generator

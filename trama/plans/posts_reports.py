@@ -21,6 +21,7 @@ from trama.operators.posts_cleaning import (CLEAN_COLUMNS, RAW_COLUMNS,
                                             passes_row_checks, quarantine_reasons,
                                             rank_deliveries)
 from trama.operators.posts_features import VIRAL_TIERS, BASE_TIER, enrich_posts
+from trama.session import fresh_work_dir
 from trama.sources.tables import read_table, use_utc
 
 
@@ -46,9 +47,11 @@ def _enriched(spark: SparkSession, data_dir: str, enriched: DataFrame | None) ->
     return enriched if enriched is not None else posts_enrich(spark, data_dir)
 
 
-def posts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows cleaning rejects, with the first reason that applies."""
-    return quarantine_reasons(raw_posts(spark, data_dir))
+def posts_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw rows cleaning rejects, with the first reason that applies, written as a table and read back."""
+    dest = out_dir or fresh_work_dir(spark, "posts_quarantine")
+    quarantine_reasons(raw_posts(spark, data_dir)).write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest)
 
 
 def posts_stage_counts(spark: SparkSession, data_dir: str,

@@ -20,10 +20,10 @@ INT_FIELDS = {"likes", "retweets", "respuestas", "num_hashtags", "longitud_texto
 # keep Java's matcher from recursing once per character on long texts.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # A whole well-formed record: fields separated by commas.
-RECORD = "^" + _FIELD + "(?:," + _FIELD + ")*+$"
+RECORD = "^" + _FIELD + "(?:," + _FIELD + r")*+\z"
 # Each field followed by its comma (a comma is appended to the line).
 FIELD_AND_COMMA = "(" + _FIELD + "),"
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def unquote(field: Column) -> Column:

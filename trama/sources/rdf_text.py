@@ -17,15 +17,18 @@ from pyspark.sql.types import StringType
 
 from trama.functions import rdf_terms as T
 
-_IRI = r'<([^<>"{}|^`\\\x00-\x20]*)>'
-_BNODE = r"_:([A-Za-z0-9_](?:[A-Za-z0-9_.\-]*[A-Za-z0-9_\-])?)"
+# A character by its number: neither a surrogate nor beyond the last code point.
+_NUMBERED = (r"\\u(?![dD][89a-fA-F])[0-9A-Fa-f]{4}"
+             r"|\\U(?!0000[dD][89a-fA-F])00(?:0[0-9A-Fa-f]|10)[0-9A-Fa-f]{4}")
+_IRI = r'<((?:[^<>"{}|^`\\\x00-\x20]++|' + _NUMBERED + r')*+)>'
+_BNODE = r"_:([\p{L}\p{N}_:](?:[\p{L}\p{N}\p{M}_:.·\-]*[\p{L}\p{N}\p{M}_:·\-])?)"
 # A literal: escapes or runs of plain characters, taken possessively so the
 # matcher does not recurse once per character on long texts.
-_LITERAL = (r'"((?:[^"\\\n\r]++|\\[tbnrf"\'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+)"'
+_LITERAL = (r'"((?:[^"\\\n\r]++|\\[tbnrf"\'\\]|' + _NUMBERED + r')*+)"'
             r"(?:@([a-zA-Z]+(?:-[a-zA-Z0-9]+)*)|\^\^" + _IRI + r")?")
 # One statement: subject, predicate, object, final dot, optional comment.
-STATEMENT = (r"^(?:" + _IRI + "|" + _BNODE + r")[ \t]+" + _IRI + r"[ \t]*(?:"
-             + _IRI + "|" + _BNODE + "|" + _LITERAL + r")[ \t]*\.[ \t]*(?:#.*)?$")
+STATEMENT = (r"^(?:" + _IRI + "|" + _BNODE + r")[ \t]*" + _IRI + r"[ \t]*(?:"
+             + _IRI + "|" + _BNODE + "|" + _LITERAL + r")[ \t]*\.[ \t]*(?:#.*)?\z")
 # Capture groups of STATEMENT, in order.
 _G = {"s_iri": 1, "s_bnode": 2, "p": 3, "o_iri": 4, "o_bnode": 5, "lit": 6,
       "lang": 7, "dtype": 8}
@@ -59,9 +62,11 @@ def scoped_bnode(label: Column, scope: Column) -> Column:
 
 
 def parse_ntriples(lines: DataFrame, scope_col: str = "archivo",
-                   line_col: str = "linea", text_col: str = "contenido"):
+                   line_col: str = "linea", text_col: str = "contenido", keep_scope: bool = False):
     """Parse N-Triples lines; returns (triples, quarantine).
 
+    With keep_scope the triples keep the column of their file.
+
     Blank lines and comment lines are skipped. Every other line must be one
     statement, else it is quarantined with its scope and line number. Blank
     nodes are renamed per scope, so equal labels in two files differ.
@@ -81,14 +86,15 @@ def parse_ntriples(lines: DataFrame, scope_col: str = "archivo",
         scope_col, grp("s_iri").alias("s_iri"), grp("s_bnode").alias("s_bnode"),
         grp("p").alias("p"), grp("o_iri").alias("o_iri"), grp("o_bnode").alias("o_bnode"),
         grp("lit").alias("lit"), grp("lang").alias("lang"), grp("dtype").alias("dtype"))
-    is_lit = F.col("_l_kind") == "literal"
     typed = parsed.withColumn("_l_kind", F.when(F.col("o_iri") != "", "iri")
                               .when(F.col("o_bnode") != "", "bnode").otherwise("literal"))
-    plain = typed.filter(~(is_lit & F.col("lit").contains("\\")))
-    escaped = typed.filter(is_lit & F.col("lit").contains("\\")).withColumn(
-        "lit", unescape_literal(F.col("lit")))
+    parts = ["s_iri", "p", "o_iri", "lit", "dtype"]
+    has_escape = F.concat(*parts).contains("\\")
+    plain = typed.filter(~has_escape)
+    escaped = typed.filter(has_escape).withColumns({c: unescape_literal(F.col(c)) for c in parts})
     both = plain.unionByName(escaped)
     triples = both.select(
+        *[scope_col] * keep_scope,
         F.when(F.col("s_bnode") != "", scoped_bnode(F.col("s_bnode"), scope))
         .otherwise(F.col("s_iri")).alias("s"),
         "p",

@@ -1,9 +1,8 @@
 """Continuous N-Triples ingest into a triples store that stays a set.
 
 Dump files land as tables of (archivo, linea, contenido); each file arrives
-whole. Every micro-batch is parsed like the batch ingest, its triples not
-yet stored are appended, malformed lines are quarantined, and the batch id
-versions the store so a replayed batch adds nothing twice.
+whole. Each file's triples and malformed lines are stored apart, replacing
+those of an earlier load of the same file, and become one set when read.
 """
 
 from __future__ import annotations
@@ -13,26 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from trama.functions.rdf_terms import TRIPLE_COLUMNS
+from trama.plans.posts_jobs import add_by_file
 from trama.sources.rdf_text import parse_ntriples
-from trama.sources.versioned import VersionedTable
+from trama.streaming.posts_stream import start
 
 NT_SCHEMA = StructType([StructField("archivo", StringType()), StructField("linea", LongType()),
                         StructField("contenido", StringType())])
 
 
-def add_batch(spark: SparkSession, store_root: str, batch: DataFrame, batch_id: int) -> None:
-    table = VersionedTable(spark, store_root)
-    current = table.version()
-    if current is not None and current >= batch_id:
-        return
-    triples, quarantine = parse_ntriples(batch)
-    new = triples.select(*TRIPLE_COLUMNS).distinct()
-    stored = table.read("triples")
-    old_q = table.read("quarantine")
-    if stored is not None:
-        new = stored.unionByName(new.join(stored, TRIPLE_COLUMNS, "left_anti"))
-        quarantine = old_q.unionByName(quarantine)
-    table.commit({"triples": new, "quarantine": quarantine}, version=batch_id)
+def add_files(lines: DataFrame, store_root: str) -> None:
+    lines = lines.persist()
+    try:
+        triples, quarantine = parse_ntriples(lines, keep_scope=True)
+        add_by_file(triples.select("archivo", *TRIPLE_COLUMNS).distinct(), f"{store_root}/triples")
+        add_by_file(quarantine, f"{store_root}/quarantine")
+    finally:
+        lines.unpersist()
 
 
 def start_ntriples_stream(spark: SparkSession, landing_dir: str, store_root: str,
@@ -41,12 +36,8 @@ def start_ntriples_stream(spark: SparkSession, landing_dir: str, store_root: str
     reader = spark.readStream.schema(NT_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    writer = (reader.parquet(landing_dir).writeStream
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: add_batch(spark, store_root, df, bid)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start(reader.parquet(landing_dir), lambda lines: add_files(lines, store_root), checkpoint_dir, available_now)
 
 
 def store_table(spark: SparkSession, store_root: str) -> DataFrame:
-    return VersionedTable(spark, store_root).read("triples")
+    return spark.read.parquet(f"{store_root}/triples").select(*TRIPLE_COLUMNS).distinct()

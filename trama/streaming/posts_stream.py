@@ -1,147 +1,82 @@
 """Streaming jobs over landing post files.
 
-New landing files are read with the declared raw schema as a file stream.
-Each micro-batch is merged into a versioned table whose version number is
-the batch id: a batch that was already committed is skipped when Spark
-replays it after a restart, and one that stopped half-way left nothing
-visible. Stream progress lives in the checkpoint folder the caller gives.
+New landing files are read with the declared raw schema as a file stream. A
+micro-batch stores what its files hold apart for each file; tables and totals
+are derived when read. So files may arrive in any order, posts may be dated
+ever so late or early, and a batch that Spark replays, or that a job started
+with new progress meets again, replaces its own rows only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from trama.functions.timeparse import landing_day, parse_post_time
-from trama.operators.posts_cleaning import RAW_COLUMNS, normalize, passes_row_checks, strip_spaces
-from trama.plans.posts_jobs import merge_deliveries
-from trama.sources.versioned import VersionedTable
-
-_INTS = {"likes", "retweets", "respuestas", "num_hashtags", "longitud_texto"}
-RAW_SCHEMA = StructType([StructField(c, IntegerType() if c in _INTS else StringType())
-                         for c in RAW_COLUMNS])
+from trama.operators.posts_cleaning import passes_row_checks, strip_spaces
+from trama.plans import posts_jobs
+from trama.plans.posts_jobs import add_by_file, add_loads, raw_schema
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
     """Landing post files as a stream, with the declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream.schema(raw_schema())
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing_dir)
 
 
-def _monthly(rows: DataFrame, sign: int) -> DataFrame:
-    ts = F.col("fecha_ts")
-    return rows.groupBy(F.year(ts).alias("anio"), F.month(ts).alias("mes")).agg(
-        (F.count(F.lit(1)) * sign).alias("total_tweets"),
-        (F.sum(F.col("likes").cast("long")) * sign).alias("total_likes"))
-
+def start(stream: DataFrame, add: Callable[[DataFrame], None], checkpoint_dir: str,
+          available_now: bool = True) -> StreamingQuery:
+    """Run `add` on every micro-batch; progress lives in checkpoint_dir."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(lambda rows, _: add(rows))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
-def upsert_batch(spark: SparkSession, table_root: str, batch: DataFrame, batch_id: int,
-                 monthly: bool = False) -> None:
-    """Merge one micro-batch of raw rows into the stored clean posts.
 
-    With ``monthly`` the job also keeps monthly totals current: the months
-    of replaced versions lose their counts and the months of the new winning
-    versions gain them, so late and re-delivered posts land where they
-    belong without recounting the whole table.
-    """
-    table = VersionedTable(spark, table_root)
-    current = table.version()
-    if current is not None and current >= batch_id:
-        return  # this batch was committed before a restart
-    stored = table.read("posts")
-    checked = batch.filter(passes_row_checks()).select(*RAW_COLUMNS)
-    if stored is None:
-        winners = merge_deliveries(None, checked)
-        parts = {"posts": winners}
-        if monthly:
-            parts["monthly"] = _monthly(normalize(winners), 1)
-    else:
-        ids = checked.select("tweet_id").distinct()
-        touched_old = stored.join(ids, "tweet_id", "left_semi")
-        touched_new = merge_deliveries(touched_old, checked)
-        winners = stored.join(ids, "tweet_id", "left_anti").unionByName(touched_new)
-        parts = {"posts": winners}
-        if monthly:
-            delta = _monthly(normalize(touched_new), 1).unionByName(
-                _monthly(normalize(touched_old), -1))
-            totals = table.read("monthly").unionByName(delta).groupBy("anio", "mes").agg(
-                F.sum("total_tweets").alias("total_tweets"),
-                F.sum("total_likes").alias("total_likes"))
-            parts["monthly"] = totals.filter(F.col("total_tweets") > 0)
-    table.commit(parts, version=batch_id)
-
-
-def start_clean_stream(spark: SparkSession, landing_dir: str, table_root: str,
-                       checkpoint_dir: str, monthly: bool = False,
+def start_clean_stream(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep the clean posts table (and optionally monthly totals) current."""
-    stream = read_landing(spark, landing_dir, max_files)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: upsert_batch(spark, table_root, df, bid, monthly)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Keep the posts table current."""
+    return start(read_landing(spark, landing_dir, max_files), lambda rows: add_loads(rows, table_root),
+                 checkpoint_dir, available_now)
 
 
 def clean_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return normalize(VersionedTable(spark, table_root).read("posts"))
+    return posts_jobs.clean_table(spark, table_root)
 
 
 def monthly_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return VersionedTable(spark, table_root).read("monthly").select(
-        F.col("anio").cast("int"), F.col("mes").cast("int"),
-        F.col("total_tweets").cast("long"), F.col("total_likes").cast("long"))
+    """Posts and likes per month of the posts table, late and re-delivered posts in their own month."""
+    ts = F.col("fecha_ts")
+    return clean_table(spark, table_root).groupBy(F.year(ts).alias("anio"), F.month(ts).alias("mes")).agg(
+        F.count(F.lit(1)).alias("total_tweets"), F.sum(F.col("likes").cast("long")).alias("total_likes"))
 
 
-def on_time_hourly(stream: DataFrame, max_delay_hours: int = 48,
-                   watermark: str = "40 days") -> DataFrame:
-    """Distinct posts per UTC hour and country, from rows that arrived on time.
+def on_time(rows: DataFrame, max_delay_hours: int = 48) -> DataFrame:
+    """The different posts per file, UTC hour and country, from rows that arrived on time.
 
     A row counts when it passes the row checks, has a posting time, and that
     time is at most ``max_delay_hours`` before midnight of its landing day.
-    The watermark bounds the dedup state: rows whose hour is older than the
-    newest hour seen minus ``watermark`` can no longer change a count.
     """
     ts = parse_post_time(F.col("fecha_publicacion"))
     arrival = F.to_timestamp(landing_day(F.col("archivo")))
-    rows = (stream.filter(passes_row_checks())
-            .select("tweet_id", strip_spaces(F.upper("pais")).alias("pais"),
-                    ts.alias("fecha_ts"), arrival.alias("_llegada"))
-            .filter(F.col("fecha_ts").isNotNull()
-                    & (F.col("fecha_ts") >= F.col("_llegada") - F.expr(f"INTERVAL {max_delay_hours} HOURS")))
-            .select("tweet_id", "pais",
-                    F.date_trunc("hour", "fecha_ts").alias("ventana_inicio")))
-    return (rows.withWatermark("ventana_inicio", watermark)
-            .dropDuplicates(["ventana_inicio", "pais", "tweet_id"])
-            .groupBy("ventana_inicio", "pais").agg(F.count(F.lit(1)).alias("publicaciones")))
+    return (rows.filter(passes_row_checks())
+            .filter(ts >= arrival - F.expr(f"INTERVAL {max_delay_hours} HOURS"))
+            .select("archivo", "tweet_id", strip_spaces(F.upper("pais")).alias("pais"),
+                    F.date_trunc("hour", ts).alias("ventana_inicio")).distinct())
 
 
-def _merge_counts(spark: SparkSession, table_root: str, updated: DataFrame, batch_id: int):
-    table = VersionedTable(spark, table_root)
-    current = table.version()
-    if current is not None and current >= batch_id:
-        return
-    stored = table.read("counts")
-    if stored is not None:
-        same = ((F.col("s.ventana_inicio") == F.col("u.ventana_inicio"))
-                & F.col("s.pais").eqNullSafe(F.col("u.pais")))
-        kept = stored.alias("s").join(updated.alias("u"), same, "left_anti")
-        updated = kept.unionByName(updated)
-    table.commit({"counts": updated}, version=batch_id)
-
-
-def start_hourly_stream(spark: SparkSession, landing_dir: str, table_root: str,
-                        checkpoint_dir: str, max_files: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    counts = on_time_hourly(read_landing(spark, landing_dir, max_files))
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: _merge_counts(spark, table_root, df, bid)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def start_hourly_stream(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
+                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the on-time posts of each hour and country current."""
+    return start(read_landing(spark, landing_dir, max_files), lambda rows: add_by_file(on_time(rows), table_root),
+                 checkpoint_dir, available_now)
 
 
 def hourly_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return VersionedTable(spark, table_root).read("counts")
+    """Posts per hour and country; one that several files hold counts once."""
+    return (spark.read.parquet(table_root).select("ventana_inicio", "pais", "tweet_id").distinct()
+            .groupBy("ventana_inicio", "pais").agg(F.count(F.lit(1)).alias("publicaciones")))
