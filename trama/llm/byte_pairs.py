@@ -25,7 +25,6 @@ from trama.llm.arrow_text import text_slices
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
                       rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-ENDS_IN_SPACE = regex.compile(rf"(?:^|[{_SPACE}])$")
 CACHED_WORDS = 400_000
 _encoders: dict[int, "RankEncoder"] = {}
 
@@ -36,12 +35,26 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge the neighbours of lowest rank, the leftmost first, until none is a token.
-
-    A heap holds the possible merges, so a word of n bytes takes n log n steps.
-    """
+    """Merge the neighbours of lowest rank, the leftmost first, until none is a token."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > 100:
+        return merge_long(word, ranks)
+    get, never = ranks.get, len(ranks) + 1
+    cuts = list(range(len(word) + 1))
+    pairs = [get(word[i:i + 2], never) for i in range(len(word) - 1)]
+    while pairs and (best := min(pairs)) != never:
+        i = pairs.index(best)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = get(word[cuts[i]:cuts[i + 2]], never)
+        if i:
+            pairs[i - 1] = get(word[cuts[i - 1]:cuts[i + 1]], never)
+    return [ranks[word[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same with a heap of possible merges, so that a word of n bytes takes n log n steps."""
     n = len(word)
     end, before = list(range(1, n + 1)), list(range(-1, n))  # of the part that starts at an index
     heap = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(word[i:i + 2])) is not None]
@@ -61,6 +74,10 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i:e]] for i, e in enumerate(end) if e]
 
 
+def ends_in_space(text: str) -> bool:
+    return not text or text[-1].isspace()
+
+
 class RankEncoder(dict):
     """Maps what follows a space to the ids of both, as bytes of 32-bit numbers.
 
@@ -71,20 +88,33 @@ class RankEncoder(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.words: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes | None:
         if len(self) > CACHED_WORDS:
             self.clear()
-        self[text] = ids = None if ENDS_IN_SPACE.search(text) else self.split(" " + text)
+        if text.isalpha():
+            ids = self.word(" " + text)
+        else:
+            ids = None if ends_in_space(text) else self.split(" " + text)
+        self[text] = ids
         return ids
 
     def split(self, text: str) -> bytes:
-        return b"".join(array("i", merge(w.encode(), self.ranks)).tobytes() for w in SPLIT.findall(text))
+        return b"".join(map(self.word, SPLIT.findall(text)))
+
+    def word(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            if len(self.words) > CACHED_WORDS:
+                self.words.clear()
+            self.words[word] = ids = array("i", merge(word.encode(), self.ranks)).tobytes()
+        return ids
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         parts = list(map(self.__getitem__, rest))
-        if None in parts or rest and ENDS_IN_SPACE.search(first):
+        if None in parts or rest and ends_in_space(first):
             return self.split(text)
         return self.split(first) + b"".join(parts)
 
