@@ -203,12 +203,12 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                     ["doc_id", "doc", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     scored = stored(rows.mapInArrow(run, SCORED), "scores")
-    # Words that are not common are joined with their counts.
-    rare = (scored.where(F.size("rare") > 0).dropDuplicates(["doc"]).select("doc", F.explode("rare").alias("key"))
-            .groupBy("doc", "key").agg(F.count("*").alias("times"))
-            .join(words, "key", "left")
-            .groupBy("doc").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"),
-                                F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1) - scale)).alias("rest")))
+    # Words that are not common are joined with their counts; repeated rows bring theirs repeatedly.
+    rare = (scored.select("doc", F.explode("rare").alias("key")).join(words, "key", "left")
+            .groupBy("doc").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - scale).alias("rest"))
+            .join(scored.groupBy("doc").agg(F.count("*").alias("copies")), "doc")
+            .select("doc", (F.col("more") / F.col("copies")).cast("long").alias("more"),
+                    (F.col("rest") / F.col("copies")).alias("rest")))
     return scored.join(rare, "doc", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
