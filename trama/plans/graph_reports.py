@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trama.functions import rdf_terms as T
 from trama.operators import graph_algorithms as algo
-from trama.operators.graph_patterns import as_set, bgp, describe
+from trama.operators.graph_patterns import bgp, describe
 from trama.plans.films_catalogue import ACTOR, DISTRIBUTOR, PELICULA, TYPE, Var, graph, listing
 from trama.sources import rdf_text
 from trama.sources.tables import read_table

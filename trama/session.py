@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,12 +71,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under work_dir for one run of a job."""
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
