@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +29,13 @@ from trama.llm.arrow_text import text_slices
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
                       rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-CACHED_WORDS = 400_000
+#: A space with white space (or the end) on both sides, and one with none on either.
+INNER_SPACE = re.compile(rf"[{_SPACE}] (?:[{_SPACE}]|\Z)")
+SINGLE_SPACE = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
+CACHED_WORDS = 1_000_000
+#: Longer words are merged one by one.
+WIDEST = 64
+NEVER = 2**31 - 1
 _encoders: dict[int, "RankEncoder"] = {}
 
 
@@ -34,27 +44,11 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
-def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge the neighbours of lowest rank, the leftmost first, until none is a token."""
-    if word in ranks:
-        return [ranks[word]]
-    if len(word) > 100:
-        return merge_long(word, ranks)
-    get, never = ranks.get, len(ranks) + 1
-    cuts = list(range(len(word) + 1))
-    pairs = [get(word[i:i + 2], never) for i in range(len(word) - 1)]
-    while pairs and (best := min(pairs)) != never:
-        i = pairs.index(best)
-        del cuts[i + 1], pairs[i]
-        if i < len(pairs):
-            pairs[i] = get(word[cuts[i]:cuts[i + 2]], never)
-        if i:
-            pairs[i - 1] = get(word[cuts[i - 1]:cuts[i + 1]], never)
-    return [ranks[word[a:b]] for a, b in zip(cuts, cuts[1:])]
-
-
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same with a heap of possible merges, so that a word of n bytes takes n log n steps."""
+    """Merge the neighbours of lowest rank, the leftmost first, until none is a token.
+
+    A heap of possible merges makes it n log n steps for a word of n bytes.
+    """
     n = len(word)
     end, before = list(range(1, n + 1)), list(range(-1, n))  # of the part that starts at an index
     heap = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(word[i:i + 2])) is not None]
@@ -74,49 +68,100 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i:e]] for i, e in enumerate(end) if e]
 
 
-def ends_in_space(text: str) -> bool:
-    return not text or text[-1].isspace()
-
+class Merges:
+    """Merges many words at once: each step makes the next merge of every word that has one."""
 
-class RankEncoder(dict):
-    """Maps what follows a space to the ids of both, as bytes of 32-bit numbers.
-
-    A word never reaches over a space between two other characters. What ends
-    in white space (or is empty) may belong to a longer run: it maps to None,
-    and the text is split as a whole.
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        pairs = {(a << 32) | b: rank for token, rank in ranks.items() for k in range(1, len(token))
+                 if (a := ranks.get(token[:k])) is not None and (b := ranks.get(token[k:])) is not None}
+        self.keys = np.array(sorted(pairs) or [-1])
+        self.values = np.array([pairs.get(k, NEVER) for k in self.keys.tolist()], np.int32)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        every = np.arange(256)
+        self.first = self.rank_of(self.bytes[np.repeat(every, 256)], self.bytes[np.tile(every, 256)]).reshape(256, 256)
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of what two tokens make together."""
+        wanted = (left.astype(np.int64) << 32) | right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.values[at], np.int32(NEVER))
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as bytes of 32-bit numbers."""
+        out = [b""] * len(words)
+        by_width: dict[int, list[int]] = {}
+        for k, word in enumerate(words):
+            rank = self.ranks.get(word)
+            if rank is not None:
+                out[k] = array("i", [rank]).tobytes()
+            elif len(word) > WIDEST:
+                out[k] = array("i", merge_long(word, self.ranks)).tobytes()
+            else:
+                by_width.setdefault(-(-len(word) // 8) * 8, []).append(k)
+        for width, rows in by_width.items():
+            for part in range(0, len(rows), 16_384):
+                self._merge_rows(words, np.array(rows[part:part + 16_384]), width, out)
+        return out
+
+    def _merge_rows(self, words: list[bytes], rows: np.ndarray, width: int, out: list[bytes]) -> None:
+        data = np.frombuffer(b"".join([words[k].ljust(width, b"\0") for k in rows]), np.uint8).reshape(-1, width)
+        size = np.array([len(words[k]) for k in rows])
+        column = np.arange(width)
+        ids = self.bytes[data]
+        pairs = np.full(ids.shape, NEVER, np.int32)  # what a token makes with the next one
+        pairs[:, :-1] = np.where(column[1:] < size[:, None], self.first[data[:, :-1], data[:, 1:]], NEVER)
+        while len(rows):
+            each = np.arange(len(rows))
+            at = pairs.argmin(1)
+            best = pairs[each, at]
+            done = best == NEVER
+            if done.any():
+                flat, ends = ids[done][column < size[done][:, None]].tobytes(), 4 * np.cumsum(size[done])
+                for k, a, b in zip(rows[done].tolist(), (ends - 4 * size[done]).tolist(), ends.tolist(), strict=True):
+                    out[k] = flat[a:b]
+                left = ~done
+                rows, size, ids, pairs, at, best = rows[left], size[left], ids[left], pairs[left], at[left], best[left]
+                each = each[:len(rows)]
+            # The next token goes, and those after it move up.
+            later = column[:-1] > at[:, None]
+            ids[:, :-1] = np.where(later, ids[:, 1:], ids[:, :-1])
+            pairs[:, :-1] = np.where(later, pairs[:, 1:], pairs[:, :-1])
+            ids[each, at] = best
+            size = size - 1
+            after = np.minimum(at + 1, width - 1)
+            pairs[each, at] = np.where(at + 1 < size, self.rank_of(best, ids[each, after]), NEVER)
+            inner = np.flatnonzero(at)
+            before = at[inner] - 1
+            pairs[inner, before] = self.rank_of(ids[inner, before], best[inner])
+
+
+class RankEncoder:
+    """Texts to ids, as bytes of 32-bit numbers; what was met before comes from a bounded cache.
+
+    A word never reaches over a space between two other characters, and white
+    space before such a space is a word of its own, as at the end of a text. So
+    texts are cut at their spaces, unless one has white space on both sides.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.merges = Merges(ranks)
         self.words: dict[str, bytes] = {}
-
-    def __missing__(self, text: str) -> bytes | None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        if text.isalpha():
-            ids = self.word(" " + text)
-        else:
-            ids = None if ends_in_space(text) else self.split(" " + text)
-        self[text] = ids
-        return ids
-
-    def split(self, text: str) -> bytes:
-        return b"".join(map(self.word, SPLIT.findall(text)))
-
-    def word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-            self.words[word] = ids = array("i", merge(word.encode(), self.ranks)).tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        parts = list(map(self.__getitem__, rest))
-        if None in parts or rest and ends_in_space(first):
-            return self.split(text)
-        return self.split(first) + b"".join(parts)
+        self.pieces: dict[str, bytes] = {}  # what follows a space, to the ids of both
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.pieces) + len(self.words) > CACHED_WORDS:
+            self.pieces.clear()
+            self.words.clear()
+        cut = [SINGLE_SPACE.split(text) if INNER_SPACE.search(text) else text.split(" ") for text in texts]
+        firsts = [SPLIT.findall(pieces.pop(0)) for pieces in cut]
+        new = {piece: [" " + piece] if piece.isalpha() else SPLIT.findall(" " + piece)
+               for piece in set(chain.from_iterable(cut)).difference(self.pieces)}
+        words = list(set(chain(chain.from_iterable(new.values()), chain.from_iterable(firsts))).difference(self.words))
+        self.words.update(zip(words, self.merges.merge([word.encode() for word in words]), strict=True))
+        word, piece = self.words.__getitem__, self.pieces.__getitem__
+        self.pieces.update((text, b"".join(map(word, found))) for text, found in new.items())
+        return [b"".join(map(word, first)) + b"".join(map(piece, pieces)) for first, pieces in zip(firsts, cut, strict=True)]
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -132,7 +177,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
         encoder = _encoders.get(key) or _encoders.setdefault(key, RankEncoder(parse_ranks(lines)))
         for batch in batches:
             for rows, _, _ in text_slices(batch):
-                ids = [encoder.encode(text or "") for text in rows["text"].to_pylist()]
+                ids = encoder.encode([text or "" for text in rows["text"].to_pylist()])
                 ends = array("i", [0])
                 for x in ids:
                     ends.append(ends[-1] + len(x) // 4)
@@ -149,11 +194,16 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     lines = Path(rank_file).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in parse_ranks(lines).items()}
+        ranks = {rank: token for token, rank in parse_ranks(lines).items()}
+        tokens = pa.array([ranks.get(k) for k in range(max(ranks, default=-1) + 1)], pa.binary())
         for batch in batches:
-            at = batch.schema.get_field_index("ids")
-            joined = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else None
-                      for ids in batch.column(at)]
-            yield batch.append_column("bytes", pa.array(joined, pa.binary()))
+            ids = batch.column(batch.schema.get_field_index("ids"))
+            # The taken tokens lie one after the other: a text's bytes end where its last token does.
+            taken = tokens.take(ids.flatten())
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+            _, offsets, data = taken.buffers()
+            offsets = np.frombuffer(offsets, np.int32)[taken.offset:][ends] if len(taken) else np.zeros(len(ends), np.int32)
+            joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.tobytes()), data or pa.py_buffer(b"")])
+            yield batch.append_column("bytes", pc.if_else(ids.is_valid(), joined, pa.scalar(None, pa.binary())))
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("bytes", BinaryType())]))
