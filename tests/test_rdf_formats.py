@@ -132,3 +132,44 @@ def test_a_final_line_break_is_no_part_of_a_value(spark):
     row = spark.createDataFrame([("98\n", "2024-01-02 03:04:05\n")], "n string, t string").select(
         T.valid_integer(F.col("n")).alias("n"), parse_post_time(F.col("t")).alias("t")).first()
     assert (row.n, row.t) == (False, None)
+
+
+def described(body: str) -> set[tuple]:
+    """(s, p, o) of a document with this body, made up for the test; properties of RDF itself by their short names."""
+    head = (f'<r:RDF xmlns:r="{T.RDF}" xmlns:e="http://e/" xml:base="http://b/x/y?q#f">')
+    return {tuple(v.replace(T.RDF, "") for v in t[:3]) for t in parse_document("d", head + body + "</r:RDF>")}
+
+
+def test_rdfxml_unnamed_and_named_blank_nodes_differ():
+    got = described('<e:A/><r:Description r:nodeID="g1"><e:p>1</e:p></r:Description>')
+    assert len({s for s, _, _ in got}) == 2
+
+
+@pytest.mark.parametrize("ref,iri", [("http://n/a#", "http://n/a#"), ("z?", "http://b/x/z?"), ("", "http://b/x/y?q"),
+                                     ("#i", "http://b/x/y?q#i"), ("../k/./m", "http://b/k/m"), ("//h/p", "http://h/p"), ("..", "http://b/")])
+def test_rdfxml_relative_references(ref, iri):
+    assert described(f'<r:Description r:about="{ref}" e:p="1"/>') == {(iri, "http://e/p", "1")}
+
+
+def test_rdfxml_containers_and_parse_types():
+    s = "http://s/"
+    assert described(f'<r:Description r:about="{s}"><e:p>0</e:p><r:li>1</r:li><r:li>2</r:li></r:Description>') == {
+        (s, "http://e/p", "0"), (s, "_1", "1"), (s, "_2", "2")}
+    got = described(f'<r:Description r:about="{s}"><e:p r:parseType="Collection"><r:Description r:about="a:1"/>'
+                    f'<r:Description r:about="a:2"/></e:p></r:Description>')
+    (first,) = [o for a, p, o in got if a == s]
+    (second,) = [o for a, p, o in got if a == first and p == "rest"]
+    assert {(first, "first", "a:1"), (second, "first", "a:2"), (second, "rest", "nil")} <= got and len(got) == 5
+    assert described(f'<r:Description r:about="{s}"><e:p r:parseType="Literal">a &lt; <b>c</b>d</e:p></r:Description>') == {
+        (s, "http://e/p", "a &lt; <b>c</b>d")}
+
+
+def test_rdfxml_statements_with_an_id_and_attributes_beside_a_resource():
+    got = described('<r:Description r:about="a:1"><e:p r:ID="i" r:resource="a:2" e:q="3"/></r:Description>')
+    i = "http://b/x/y?q#i"
+    assert got == {("a:1", "http://e/p", "a:2"), ("a:2", "http://e/q", "3"), (i, "type", "Statement"), (i, "subject", "a:1"),
+                   (i, "predicate", "http://e/p"), (i, "object", "a:2")}
+
+
+def test_rdfxml_nested_deeper_than_calls_may_be():
+    assert len(described("<e:A><e:p>" * 5000 + "<e:A/>" + "</e:p></e:A>" * 5000)) == 10001

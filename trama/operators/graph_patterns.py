@@ -73,19 +73,20 @@ def match(g: DataFrame, s, p, o) -> DataFrame:
 
 
 def join(*solutions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join solution tables on their shared variables, left to right."""
+    """Join solution tables on their shared variables, left to right; each needs one shared with those before."""
     out = solutions[0]
     for nxt in solutions[1:]:
         shared = [c for c in out.columns if c in nxt.columns]
-        out = out.join(nxt, shared, how) if shared else out.crossJoin(nxt)
+        if not shared:
+            raise ValueError(f"{nxt.columns} share no variable with {out.columns}")
+        out = out.join(nxt, shared, how)
     return out
 
 
 def bgp(g: DataFrame, *patterns) -> DataFrame:
     """A basic graph pattern: all patterns joined on shared variables.
 
-    Patterns should be connected (each shares a variable with an earlier
-    one); joins follow the given order.
+    Each pattern shares a variable with an earlier one; joins follow the given order.
     """
     return join(*[match(g, *pat) for pat in patterns])
 

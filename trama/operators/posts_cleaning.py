@@ -75,9 +75,10 @@ def rank_deliveries(checked: DataFrame, name: str = "_entrega") -> DataFrame:
     return checked.withColumn(name, F.row_number().over(w))
 
 
-def normalize(df: DataFrame) -> DataFrame:
-    """Typed and normalized clean columns from raw ones."""
+def normalize(df: DataFrame, *keep: str) -> DataFrame:
+    """Typed and normalized clean columns from raw ones, after the raw columns in ``keep``."""
     return df.select(
+        *keep,
         "tweet_id", "usuario_id", "texto", "likes", "retweets", "respuestas",
         strip_spaces(F.lower("idioma")).alias("idioma"),
         strip_spaces(F.upper("pais")).alias("pais"),

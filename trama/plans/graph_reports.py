@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from trama.functions import rdf_terms as T
 from trama.operators import graph_algorithms as algo
 from trama.operators.graph_patterns import bgp, describe
-from trama.plans.films_catalogue import ACTOR, DISTRIBUTOR, PELICULA, TYPE, Var, graph, listing
+from trama.plans.films_catalogue import (ACTOR, DIRECTOR, DISTRIBUTOR, DURATION, GENRE, IN_3D, PELICULA, RATING, RELEASE,
+                                         SHOWING, TITLE, TYPE, Var, graph, listing)
 from trama.sources import rdf_text
-from trama.sources.tables import read_table
+from trama.sources.tables import read_table, saved
 from trama.sources.results import EXACT_CSV
 from trama.session import fresh_work_dir
 
@@ -94,17 +95,73 @@ def graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(F.col("node").alias("nodo"), F.col("rank").alias("rango"))
 
 
-def films_costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = graph(spark, data_dir)
+def _cast(g: DataFrame) -> DataFrame:
+    """Every film's actors (film, actor)."""
     f, a = Var("f"), Var("a")
-    cast = bgp(g, (f, TYPE, PELICULA), (f, ACTOR, a)).select(
+    return bgp(g, (f, TYPE, PELICULA), (f, ACTOR, a)).select(
         T.text(F.col("f")).alias("film"), T.text(F.col("a")).alias("actor"))
-    comp = algo.bipartite_components(cast, "film", "actor")
+
+
+def films_costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    comp = algo.bipartite_components(_cast(graph(spark, data_dir)), "film", "actor")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("tamano"))
     return comp.join(sizes, "component").select(
         "actor", F.col("component").alias("componente"), "tamano")
 
 
+def films_costar_components_weighted(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """Casting clusters: actors linked when they share at least k films, with each cluster's size.
+
+    Only actors of k films or more are paired, within each film.
+    """
+    cast = saved(_cast(graph(spark, data_dir)).distinct(), "cast")
+    busy = cast.join(cast.groupBy("actor").count().filter(F.col("count") >= k).select("actor"), "actor", "left_semi")
+    pairs = busy.join(busy.select("film", F.col("actor").alias("otro")), "film").filter("actor < otro")
+    links = pairs.groupBy("actor", "otro").count().filter(F.col("count") >= k)
+    found = algo.connected_components(links, "actor", "otro").withColumnRenamed("node", "actor")
+    comp = cast.select("actor").distinct().join(found, "actor", "left").select(
+        "actor", F.coalesce("component", "actor").alias("componente"))
+    return comp.join(comp.groupBy("componente").agg(F.count("*").alias("tamano")), "componente").select(
+        "actor", "componente", "tamano")
+
+
+def films_catalogue_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What editors should mend: per film and property, whether it is missing, repeated or invalid.
+
+    All properties of a film are judged in one grouping of its statements.
+    """
+    g = graph(spark, data_dir)
+    o = T.object_term()
+    literals = {TITLE: T.is_literal(o), DISTRIBUTOR: T.is_literal(o), DURATION: T.as_integer(o).isNotNull(),
+                RELEASE: T.as_date(o).isNotNull(), IN_3D: T.as_boolean(o).isNotNull(), SHOWING: T.as_boolean(o).isNotNull()}
+    classes = {GENRE: T.CINE + "Genero", RATING: T.CINE + "Clasificacion", DIRECTOR: T.CINE + "Director"}
+    p = F.col("p")
+    needed = F.create_map(*[F.lit(v) for prop, c in classes.items() for v in (prop.value, c)])
+    typed = g.filter((p == T.RDF_TYPE) & (F.col("o_kind") == "iri") & F.col("o").isin([*classes.values()])).select(
+        F.col("s").alias("_o"), F.col("o").alias("_clase"))
+    stated = g.filter(p.isin([T.RDF_TYPE, *(x.value for x in [*literals, *classes])])).join(
+        typed, (F.col("o") == F.col("_o")) & (F.try_element_at(needed, p) == F.col("_clase")), "left")
+    fits = F.col("_o").isNotNull() & (F.col("o_kind") == "iri")
+    for prop, valid in literals.items():
+        fits = F.when(p == prop.value, F.coalesce(valid, F.lit(False))).otherwise(fits)
+    stated = stated.select("s", "p", fits.alias("fits"), (
+        (p == T.RDF_TYPE) & (F.col("o") == PELICULA.value) & (F.col("o_kind") == "iri")).alias("film"))
+    properties = [*literals, *classes]
+    films = stated.groupBy("s").agg(
+        F.max("film").alias("film"), *(F.count(F.when(p == x.value, 1)).alias(f"n{k}") for k, x in enumerate(properties)),
+        *(F.count(F.when((p == x.value) & ~F.col("fits"), 1)).alias(f"bad{k}") for k, x in enumerate(properties))).filter("film")
+    found = []
+    for k, x in enumerate(properties):
+        problems = {"invalida": F.col(f"bad{k}") > 0}
+        if x != DIRECTOR:
+            problems["falta"] = F.col(f"n{k}") == 0
+        if x not in (GENRE, DIRECTOR):
+            problems["repetida"] = F.col(f"n{k}") > 1
+        found += [F.when(there, F.struct(F.lit(x.value).alias("propiedad"), F.lit(name).alias("problema")))
+                  for name, there in problems.items()]
+    return films.select(F.col("s").alias("pelicula"), F.explode(F.array_compact(F.array(*found))).alias("x")).select("pelicula", "x.*")
+
+
 def graph_export_turtle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every distinct triple as one self-contained Turtle line."""
     lines = rdf_text.turtle_lines(graph(spark, data_dir))

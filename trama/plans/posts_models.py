@@ -12,15 +12,18 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trama.functions.text import WHITESPACE_RUN
 from trama.operators.posts_cleaning import SENTIMENT_LABELS
 from trama.plans.posts_reports import posts_clean
 from trama.plans.posts_sketches import uniform
+from trama.session import fresh_work_dir
+from trama.sources.results import write_report
+from trama.sources.tables import saved
 
 log = logging.getLogger(__name__)
 
@@ -75,37 +78,36 @@ def predict_sentiment(model, clean: DataFrame) -> DataFrame:
     return to_label.transform(scored).select("tweet_id", "prediccion")
 
 
-def posts_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted sentiment label for every clean post."""
+def posts_sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A predicted sentiment label for every clean post; held-out accuracy and recalls are written to <out_dir>_informe."""
     clean = posts_clean(spark, data_dir)
-    model, _, _ = train_sentiment_model(clean)
+    model, accuracy, recall = train_sentiment_model(clean)
+    write_report(spark, out_dir or fresh_work_dir(spark, "posts_sentiment"), exactitud=accuracy or 0.0,
+                 **{f"recuperacion_{label}": value or 0.0 for label, value in recall.items()})
     return predict_sentiment(model, clean)
 
 
-def posts_topic_clusters(spark: SparkSession, data_dir: str, topics: int = 8,
-                         iterations: int = 20, seed: int = 11) -> DataFrame:
+def posts_topic_clusters(spark: SparkSession, data_dir: str, topics: int = 8, iterations: int = 20,
+                         features: int = 1 << 17, seed: int = 11) -> DataFrame:
     """Topic of each post from an LDA model over its words and hashtags.
 
-    Returns tweet_id, tema (the most likely topic), peso (its probability)
-    and palabras (the topic's five heaviest terms).
+    Returns tweet_id, tema (the most likely topic), peso (its probability) and
+    palabras: the five words with most occurrences in the topic's posts, times
+    the share that these are of all the word's occurrences. Words are hashed,
+    so every one counts, however rare.
     """
-    clean = posts_clean(spark, data_dir).select(
-        "tweet_id", F.coalesce("texto", F.lit("")).alias("_text"))
-    tokens = _tokens().transform(clean)
-    vectorizer = CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=1 << 14,
-                                 minDF=2.0).fit(tokens)
-    counted = vectorizer.transform(tokens)
+    clean = posts_clean(spark, data_dir).select("tweet_id", F.coalesce("texto", F.lit("")).alias("_text"))
+    tokens = saved(_tokens().transform(clean).select("tweet_id", "_tokens"), "post-words")
+    counted = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=features).transform(tokens)
     lda = LDA(k=topics, maxIter=iterations, seed=seed, optimizer="online",
               featuresCol="_counts", topicDistributionCol="_dist").fit(counted)
-    vocab = vectorizer.vocabulary
-    described = lda.describeTopics(5)
-    words = F.udf(lambda idx: [vocab[i] for i in idx], "array<string>")
-    topic_words = described.select(F.col("topic").alias("tema"),
-                                   words("termIndices").alias("palabras"))
     dist = vector_to_array(F.col("_dist"))
     best = F.array_max(dist)
-    scored = lda.transform(counted).select(
-        "tweet_id", (F.array_position(dist, best) - 1).cast("int").alias("tema"),
-        best.alias("peso"))
-    return scored.join(F.broadcast(topic_words), "tema").select(  # k rows
-        "tweet_id", "tema", "peso", "palabras")
+    scored = saved(lda.transform(counted).select(
+        "tweet_id", "_tokens", (F.array_position(dist, best) - 1).cast("int").alias("tema"), best.alias("peso")), "post-topics")
+    words = scored.select("tema", F.explode("_tokens").alias("w")).groupBy("w", "tema").agg(F.count("*").alias("n"))
+    weight = F.col("n") * F.col("n") / F.sum("n").over(Window.partitionBy("w"))  # one row for each topic
+    heaviest = Window.partitionBy("tema").orderBy(F.desc("weight"), "w")
+    top = (words.withColumn("weight", weight).withColumn("k", F.row_number().over(heaviest)).filter("k <= 5")
+           .groupBy("tema").agg(F.array_sort(F.collect_list(F.struct("k", "w"))).getField("w").alias("palabras")))
+    return scored.join(F.broadcast(top), "tema", "left").select("tweet_id", "tema", "peso", "palabras")  # a row for each topic

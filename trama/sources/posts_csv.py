@@ -8,7 +8,7 @@ broken quoting, is set aside with its file and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIELDS = ["tweet_id", "usuario_id", "texto", "fecha_publicacion", "likes", "retweets",
@@ -44,16 +44,29 @@ def parse_post_lines(lines: DataFrame, file_col: str = "archivo", line_col: str
                      text_col: str = "contenido"):
     """Returns (records, quarantine) from raw CSV lines.
 
-    Line 1 of every file is its header and blank lines are skipped.
+    Line 1 of every file is its header and blank lines are skipped; lines without a number are no header.
     """
-    body = lines.filter((F.col(line_col) != 1) & (F.trim(F.col(text_col)) != ""))
+    body = lines.filter(F.coalesce(F.col(line_col) != 1, F.lit(True)) & (F.trim(F.col(text_col)) != ""))
     parts = F.regexp_extract_all(F.concat(F.col(text_col), F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
     staged = body.select(file_col, line_col, text_col, parts.alias("_f"))
     ok = F.col(text_col).rlike(RECORD) & (F.size("_f") == len(FIELDS))
     quarantine = staged.filter(~ok).select(file_col, line_col, text_col)
     cols = []
     for i, name in enumerate(FIELDS):
-        value = unquote(F.col("_f")[i])
+        value = unquote(F.get("_f", F.lit(i)))
         cols.append((int32(value) if name in INT_FIELDS else value).alias(name))
     records = staged.filter(ok).select(file_col, line_col, *cols)
     return records, quarantine
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all CSV files below a folder (archivo, linea, contenido), without each file's header.
+
+    linea is NULL: large files are read by many tasks, which don't know how
+    many lines lie before theirs. Records are taken apart later, so here a
+    line is one field: the reader's separator is one that no text holds.
+    """
+    lines = spark.read.schema("contenido string").csv(
+        folder, header=True, sep="\x01\x02\x03", quote="", escape="", lineSep="\n", recursiveFileLookup=True,
+        pathGlobFilter="*.csv", maxCharsPerColumn=-1)
+    return lines.select(F.col("_metadata.file_path").alias("archivo"), F.lit(None).cast("long").alias("linea"), "contenido")

@@ -29,9 +29,8 @@ _LITERAL = (r'"((?:[^"\\\n\r]++|\\[tbnrf"\'\\]|' + _NUMBERED + r')*+)"'
 # One statement: subject, predicate, object, final dot, optional comment.
 STATEMENT = (r"^(?:" + _IRI + "|" + _BNODE + r")[ \t]*" + _IRI + r"[ \t]*(?:"
              + _IRI + "|" + _BNODE + "|" + _LITERAL + r")[ \t]*\.[ \t]*(?:#.*)?\z")
-# Capture groups of STATEMENT, in order.
-_G = {"s_iri": 1, "s_bnode": 2, "p": 3, "o_iri": 4, "o_bnode": 5, "lit": 6,
-      "lang": 7, "dtype": 8}
+# What the groups of STATEMENT hold, in order.
+GROUPS = ["s_iri", "s_bnode", "p", "o_iri", "o_bnode", "lit", "lang", "dtype"]
 
 _ESCAPE = re.compile(r'\\(?:u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|(.))')
 _SIMPLE = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
@@ -72,20 +71,15 @@ def parse_ntriples(lines: DataFrame, scope_col: str = "archivo",
     nodes are renamed per scope, so equal labels in two files differ.
     Triples come back as a bag; call distinct() for the set.
     """
-    body = strip_blanks(F.col(text_col))
-    staged = lines.select(scope_col, line_col, body.alias("_l"))
-    content = staged.filter((F.col("_l") != "") & ~F.col("_l").startswith("#"))
-    ok = F.col("_l").rlike(STATEMENT)
-    quarantine = content.filter(~ok).select(scope_col, line_col, F.col("_l").alias(text_col))
-
-    def grp(name: str) -> Column:
-        return F.regexp_extract(F.col("_l"), STATEMENT, _G[name])
-
+    line = strip_blanks(F.col(text_col))
+    content = lines.select(scope_col, line_col, line.alias("_l")).filter((F.col("_l") != "") & ~F.col("_l").startswith("#"))
+    # One match gives all groups: no statement holds a line feed, so that can separate them.
+    groups = F.split(F.regexp_replace("_l", STATEMENT, "\n".join(f"${k}" for k in range(1, len(GROUPS) + 1))), "\n", -1)
+    matched = content.select("*", F.when(~F.col("_l").contains("\n"), groups).alias("_g"))
+    ok = F.coalesce(F.size("_g") == len(GROUPS), F.lit(False))
+    quarantine = matched.filter(~ok).select(scope_col, line_col, F.col("_l").alias(text_col))
     scope = F.col(scope_col)
-    parsed = content.filter(ok).select(
-        scope_col, grp("s_iri").alias("s_iri"), grp("s_bnode").alias("s_bnode"),
-        grp("p").alias("p"), grp("o_iri").alias("o_iri"), grp("o_bnode").alias("o_bnode"),
-        grp("lit").alias("lit"), grp("lang").alias("lang"), grp("dtype").alias("dtype"))
+    parsed = matched.filter(ok).select(scope_col, *(F.get("_g", F.lit(k)).alias(name) for k, name in enumerate(GROUPS)))
     typed = parsed.withColumn("_l_kind", F.when(F.col("o_iri") != "", "iri")
                               .when(F.col("o_bnode") != "", "bnode").otherwise("literal"))
     parts = ["s_iri", "p", "o_iri", "lit", "dtype"]
@@ -117,14 +111,28 @@ def _escape_literal(c: Column) -> Column:
     return F.replace(out, F.lit("\r"), F.lit("\\r"))
 
 
+def _escape_iri(c: Column) -> Column:
+    """Characters that an IRI may only hold as escapes."""
+    bad = r'[<>"{}|^`\\\x00-\x20]'
+    each = F.transform(F.split(c, ""), lambda x: F.when(
+        x.rlike(bad), F.concat(F.lit("\\u00"), F.lpad(F.hex(F.ascii(x)), 2, "0"))).otherwise(x))
+    return F.when(c.rlike(bad), F.array_join(each, "")).otherwise(c)
+
+
+def _bnode_text(c: Column) -> Column:
+    """A stored blank node as it is, or spelled in hexadecimal digits if its label can't be written."""
+    return F.when(c.rlike("^" + _BNODE + r"\z") & ~c.startswith("_:u-"), c).otherwise(
+        F.concat(F.lit("_:u-"), F.hex(F.substring(c, 3, 1 << 30))))
+
+
 def term_text(value: Column, kind: Column, dtype: Column, lang: Column) -> Column:
     """A term as written in Turtle / N-Triples with full IRIs."""
     literal = F.concat(F.lit('"'), _escape_literal(value), F.lit('"'),
                        F.when(lang != "", F.concat(F.lit("@"), lang))
                        .when(dtype == T.XSD_STRING, F.lit(""))
-                       .otherwise(F.concat(F.lit("^^<"), dtype, F.lit(">"))))
-    return (F.when(kind == "iri", F.concat(F.lit("<"), value, F.lit(">")))
-            .when(kind == "bnode", value).otherwise(literal))
+                       .otherwise(F.concat(F.lit("^^<"), _escape_iri(dtype), F.lit(">"))))
+    return (F.when(kind == "iri", F.concat(F.lit("<"), _escape_iri(value), F.lit(">")))
+            .when(kind == "bnode", _bnode_text(value)).otherwise(literal))
 
 
 def turtle_lines(triples: DataFrame) -> DataFrame:
@@ -134,7 +142,7 @@ def turtle_lines(triples: DataFrame) -> DataFrame:
     also valid N-Triples).
     """
     s = F.col("s")
-    subj = F.when(s.startswith("_:"), s).otherwise(F.concat(F.lit("<"), s, F.lit(">")))
+    subj = F.when(s.startswith("_:"), _bnode_text(s)).otherwise(F.concat(F.lit("<"), _escape_iri(s), F.lit(">")))
     obj = term_text(F.col("o"), F.col("o_kind"), F.col("o_type"), F.col("o_lang"))
-    line = F.concat_ws(" ", subj, F.concat(F.lit("<"), F.col("p"), F.lit(">")), obj, F.lit("."))
+    line = F.concat_ws(" ", subj, F.concat(F.lit("<"), _escape_iri(F.col("p")), F.lit(">")), obj, F.lit("."))
     return triples.select(line.alias("value")).distinct()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trama.session import fresh_work_dir
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -18,3 +20,10 @@ def use_utc(spark: SparkSession) -> None:
     """Calendar parts and day boundaries of the jobs are UTC wall time."""
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that several later steps need into the shared work folder, and read them back."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
