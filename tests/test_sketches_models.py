@@ -65,4 +65,4 @@ def test_every_post_has_a_topic_with_five_words(spark, small_dir):
     from trama.plans.posts_reports import posts_clean
     got = posts_topic_clusters(spark, small_dir, topics=3, iterations=3).collect()
     assert len(got) == posts_clean(spark, small_dir).count()
-    assert all(r.tema in range(3) and 0 < r.peso <= 1 and len(r.palabras) == 5 for r in got)
+    assert all(r.tema in range(3) and 0 <= r.peso <= 1 and len(r.palabras) == 5 for r in got)

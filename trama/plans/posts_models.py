@@ -91,7 +91,7 @@ def posts_topic_clusters(spark: SparkSession, data_dir: str, topics: int = 8, it
                          features: int = 1 << 17, seed: int = 11) -> DataFrame:
     """Topic of each post from an LDA model over its words and hashtags.
 
-    Returns tweet_id, tema (the most likely topic), peso (its probability) and
+    Returns tweet_id, tema (the most likely topic), peso (its probability, 0 for a text without words) and
     palabras: the five words with most occurrences in the topic's posts, times
     the share that these are of all the word's occurrences. Words are hashed,
     so every one counts, however rare.
