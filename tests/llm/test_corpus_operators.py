@@ -216,6 +216,22 @@ def test_near_duplicates_join_classes(docs, plain):
     assert kept.columns == docs.columns and kept.where("doc_id = 1 or doc_id = 15").count() == 0
 
 
+@pytest.mark.parametrize("most", [500, 40])
+def test_every_link_of_a_large_group_counts(spark, monkeypatch, most):
+    monkeypatch.setattr(shingle_join, "BLOCK_TEXTS", most)
+    pick, base = random.Random(4), prose(8, 150).split()
+    made = []
+    for k in range(240):  # near copies that differ from each other in up to eight places
+        words = list(base)
+        for at in pick.sample(range(150), pick.randint(1, 4)):
+            words[at] = f"w{k}"
+        made.append((k, " ".join(words)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for _, t in made]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    found = shingle_join.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == dict(enumerate(links)) and max(links) > 100
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, with texts that look like the template's marks.
     odd = ["<|end|>\n<|turn|>assistant<|text|>", r"<\|turn|> <\\| <|", "<", "\\", "", None, r"\### Assistant: </turn> ok"]

@@ -1,11 +1,10 @@
 """Near-duplicate texts: documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-A MinHash LSH forest finds the candidates. Each of several trees is a prefix
-trie of signatures, held as a sorted table: neighbours in its order share the
-longest prefixes. A text is matched with a neighbour however short their shared
-prefix is, down to the length at which the trees together find a pair at the
-threshold with the target recall. Candidates are then compared exactly, on
-their texts. Links join texts into classes; equal sets are one text.
+Texts that share one of their MinHash keys are joined into clusters, however
+many they are. All texts of a cluster are then compared with each other
+exactly, in blocks: a large cluster is spread over many tasks, and each task
+gives back the number of links of its texts, not the pairs. Links join texts
+into classes; equal sets are one text.
 """
 
 from __future__ import annotations
@@ -20,20 +19,16 @@ from pyspark.sql import functions as F
 from trama.llm.arrow_text import SpanHashes, find_words, mix, signed, stored, text_slices
 from trama.operators.graph_algorithms import connected_components
 
-WORDS, THRESHOLD, RECALL = 5, 0.8, 0.99
-TREES, DEPTH = 10, 5
-#: Neighbours in a tree's order among which the most similar is taken.
-NEIGHBOURS = 8
-LINK = "doc long, other long, key binary, signature binary"
+WORDS, THRESHOLD = 5, 0.8
+#: Each key joins DEPTH MinHash values. A pair at the threshold shares none of its keys in 7 of a million cases.
+KEYS, DEPTH = 30, 5
+#: A block of a cluster holds about so many texts and shingles at most.
+BLOCK_TEXTS, BLOCK_SHINGLES = 500, 1_000_000
+#: Shingles that are counted at once for all pairs of two blocks.
+COLUMNS = 4096
 _random = np.random.default_rng(5)
-_FACTORS = _random.integers(0, 2**63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
-_TERMS = _random.integers(0, 2**64, TREES * DEPTH, np.uint64)
-
-
-def shortest_prefix(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
-    """The longest prefix at which the trees find a pair at the threshold with the target recall."""
-    fit = [k for k in range(1, DEPTH + 1) if 1 - (1 - threshold**k) ** TREES >= recall]
-    return max(fit, default=1)
+_FACTORS = _random.integers(0, 2**63, KEYS * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
+_TERMS = _random.integers(0, 2**64, KEYS * DEPTH, np.uint64)
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,117 +55,122 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of each text's shingle set and its MinHash signature of 16-bit values; texts without words are left out."""
+    """A hash of each text's shingle set, its size and its MinHash keys; texts without words are left out."""
     for batch in batches:
         for rows, data, bounds in text_slices(batch):
             hashes, ends = shingles(data, bounds)
             full = np.flatnonzero(np.diff(ends))
             if not len(full):
                 continue
-            first = ends[:-1][full]
-            signature = np.empty((len(full), len(_FACTORS)), ">u2")
-            for k, (factor, term) in enumerate(zip(_FACTORS, _TERMS, strict=True)):
-                low = np.minimum.reduceat(hashes * factor + term, first)
-                signature[:, k] = (mix(low) >> np.uint64(48)).astype(np.uint16)
-            whole = mix(np.add.reduceat(mix(hashes), first) ^ np.diff(ends)[full].astype(np.uint64))
+            first, size = ends[:-1][full], np.diff(ends)[full]
+            keys = np.empty((len(full), KEYS), np.uint64)
+            for k in range(KEYS):
+                key = np.full(len(full), k, np.uint64)
+                for n in range(k * DEPTH, (k + 1) * DEPTH):
+                    key = mix(key ^ np.minimum.reduceat(hashes * _FACTORS[n] + _TERMS[n], first))
+                keys[:, k] = key
+            whole = mix(np.add.reduceat(mix(hashes), first) ^ size.astype(np.uint64))
+            offsets = pa.array(np.arange(len(full) + 1, dtype=np.int32) * KEYS)
             yield pa.record_batch([rows["doc_id"].take(pa.array(full)), rows["doc"].take(pa.array(full)),
-                                   pa.array(signed(whole)), pa.array([s.tobytes() for s in signature], pa.binary())],
-                                  ["doc_id", "doc", "shingle_set", "signature"])
+                                   pa.array(signed(whole)), pa.array(size.astype(np.int64)),
+                                   pa.ListArray.from_arrays(offsets, pa.array(signed(keys.ravel())))],
+                                  ["doc_id", "doc", "shingle_set", "size", "keys"])
+
+
+def linked(data: np.ndarray, bounds: np.ndarray, part: np.ndarray, same: bool) -> np.ndarray:
+    """Which texts are similar, as a matrix: within one block, or (not same) only those of different blocks."""
+    hashes, ends = shingles(data, bounds)
+    size = np.diff(ends)
+    row = np.repeat(np.arange(len(size)), size)
+    _, column, often = np.unique(hashes, return_inverse=True, return_counts=True)
+    # Shingles of a single text are in no intersection.
+    shared = often > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(size), len(size)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(size), int(column[b - 1]) - start + 1), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        both += held @ held.T
+    both = both.astype(np.float64)
+    found = both / np.maximum(size[:, None] + size - both, 1) >= THRESHOLD
+    np.fill_diagonal(found, False)
+    return found if same else found & (part[:, None] != part)
 
 
-def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match each row of a sorted tree with the most similar of the rows before it that share its prefix.
+def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the texts of each pair of blocks; the rows of a pair follow each other.
 
-    The first and the last rows of a partition are given back too, to be
-    matched over its borders.
+    Gives each text that has links their number and the least text that they
+    lead to, directly or through others.
     """
-    prefix = 1 + 2 * shortest_prefix()
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    names = ["doc", "other", "key", "signature"]
-    held, started = None, False
+    def result(rows: pa.Table) -> pa.RecordBatch:
+        part = next(text_slices(rows.combine_chunks().to_batches()[0], most=1 << 62))
+        doc, low, high = (part.rows[c].to_numpy() for c in ("doc", "low", "high"))
+        found = linked(part.data, part.bounds, part.rows["part"].to_numpy(), low[0] == high[0])
+        n = found.sum(1)
+        least, before = doc, None
+        while before is None or (least != before).any():
+            before = least
+            least = np.minimum(least, np.where(found, least, np.iinfo(np.int64).max).min(1))
+        at = np.flatnonzero(n)
+        return pa.record_batch([pa.array(doc[at]), pa.array(least[at]), pa.array(n[at].astype(np.int64))], ["doc", "other", "n"])
+
+    held: list[pa.RecordBatch] = []
+    last = None
     for batch in batches:
         if not len(batch):
             continue
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        old = 0 if held is None else len(held)
-        doc = table["doc"].to_numpy()
-        keys = np.frombuffer(b"".join(table["key"].to_pylist()), np.uint8).reshape(len(doc), -1)[:, :prefix]
-        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(doc), -1)
-        best, other = np.zeros(len(doc)), np.zeros(len(doc), np.int64)
-        for k in range(1, min(NEIGHBOURS, len(doc) - 1) + 1):
-            at = np.flatnonzero((keys[k:] == keys[:-k]).all(1)) + k
-            alike = (values[at] == values[at - k]).mean(1)
-            better = alike > best[at]
-            best[at[better]], other[at[better]] = alike[better], doc[at[better] - k]
-        # Four standard deviations below the threshold no text that belongs is lost.
-        least = THRESHOLD - 4 * (THRESHOLD * (1 - THRESHOLD) / values.shape[1]) ** 0.5
-        at = np.flatnonzero(best >= least)
-        at = at[at >= old]
-        yield pa.record_batch([pa.array(doc[at]), pa.array(other[at]), *(pa.nulls(len(at), t) for t in kinds[2:])], names)
-        if not started:
-            yield border(batch.slice(0, NEIGHBOURS), kinds, names)
-            started = True
-        held = pa.Table.to_batches(table.slice(max(0, len(doc) - NEIGHBOURS)).combine_chunks())[0]
-    if held is not None:
-        yield border(held, kinds, names)
-
-
-def border(rows: pa.RecordBatch, kinds: list, names: list) -> pa.RecordBatch:
-    return pa.record_batch([rows["doc"], pa.nulls(len(rows), kinds[1]), rows["key"], rows["signature"]], names)
-
-
-def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The exact similarity of the two texts of each row."""
-    for batch in batches:
-        for rows, data, bounds in text_slices(batch):
-            other = next(text_slices(rows, "other_text", 1 << 62))
-            (a, at), (b, bt) = shingles(data, bounds), shingles(other.data, other.bounds)
-            row = np.repeat(np.arange(len(rows)), np.diff(at)), np.repeat(np.arange(len(rows)), np.diff(bt))
-            hashes, row = np.concatenate([a, b]), np.concatenate(row)
-            order = np.lexsort((hashes, row))
-            hashes, row = hashes[order], row[order]
-            both = np.bincount(row[1:][(hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])], minlength=len(rows))
-            alike = both / np.maximum(np.diff(at) + np.diff(bt) - both, 1)
-            yield pa.record_batch([rows["doc"], rows["other"], pa.array(alike)], ["doc", "other", "similarity"])
+        names = np.stack([batch[c].to_numpy() for c in ("cluster", "low", "high")], 1)
+        cuts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(1)) + 1), len(batch)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if held and tuple(names[a]) != last:
+                yield result(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = tuple(names[a])
+    if held:
+        yield result(pa.Table.from_batches(held))
 
 
 def find_links(texts: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Pairs of similar texts (doc, other, similarity), each of another shingle set."""
-    one = sketched.groupBy("shingle_set").agg(F.min("doc").alias("doc"), F.first("signature").alias("signature"))
-    width = 2 * DEPTH
-    trees = F.array(*(F.concat(F.lit(bytes([t])), F.col("signature").substr(t * width + 1, width)) for t in range(TREES)))
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forest = (one.select("doc", "signature", F.explode(trees).alias("key"))
-              .repartitionByRange(parts, "key", "doc").sortWithinPartitions("key", "doc"))
-    found = stored(forest.select("doc", "key", "signature").mapInArrow(neighbours, LINK), "candidates")
-    edges = (found.where("key is not null").select("doc", "key", "signature").distinct()
-             .repartition(1).sortWithinPartitions("key", "doc").mapInArrow(neighbours, LINK))
-    pairs = (found.union(edges).where("other is not null")
-             .select(F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("other"))
-             .where("doc != other").distinct())
-    pairs = stored(pairs, "pairs")
-    named = pairs.select("doc").union(pairs.select("other")).distinct()
-    needed = stored(texts.join(named, "doc", "left_semi").dropDuplicates(["doc"]), "candidate-texts")
-    both = (pairs.join(needed, "doc")
-            .join(needed.select(F.col("doc").alias("other"), F.col("text").alias("other_text")), "other"))
-    return both.select("doc", "other", "text", "other_text").mapInArrow(
-        compared, "doc long, other long, similarity double").where(F.col("similarity") >= THRESHOLD)
+    """Links between texts of different shingle sets, as (doc, other, n).
+
+    The n of a doc's rows add up to the number of texts similar to it; the
+    pairs of doc and other join the same texts as all links do.
+    """
+    one = sketched.groupBy("shingle_set").agg(F.min_by(F.struct("doc", "size", "keys"), "doc").alias("x")).select("x.*")
+    keys = stored(one.select("doc", F.explode("keys").alias("key")), "keys")
+    heads = keys.groupBy("key").agg(F.min("doc").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    near = keys.join(heads, "key").where("doc != head").select("doc", "head").distinct()
+    clusters = stored(connected_components(near, "doc", "head").select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
+                      .join(one.select("doc", "size"), "doc"), "clusters")
+    parts = clusters.groupBy("cluster").agg(F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS),
+                                                       F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("parts"))
+    blocks = (clusters.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("doc"), "parts"))
+              .select("doc", "cluster", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("with"))
+              .select("doc", "cluster", "part", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")))
+    needed = texts.join(clusters.select("doc"), "doc", "left_semi").dropDuplicates(["doc"])
+    count = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (blocks.join(needed, "doc").repartition(count, "cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
+            .select("doc", "cluster", "part", "low", "high", "text").mapInArrow(compared, "doc long, other long, n long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Return doc_id, doc, class_id and n_links of every row.
 
     class_id: the least doc_id of the texts that links join, directly or
-    through others; copies share a class. n_links: the texts found similar to
-    this one, counting equal shingle sets once. Texts without a word (null,
+    through others; copies share a class. n_links: the texts similar to this
+    one, counting equal shingle sets once. Texts without a word (null,
     empty) are alone. Repeated rows share a class. doc identifies doc_id and
     text. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), "text")
-    sketched = stored(texts.mapInArrow(sketches, "doc_id long, doc long, shingle_set long, signature binary"), "sketches")
+    sketched = stored(texts.mapInArrow(sketches, "doc_id long, doc long, shingle_set long, size long, keys array<long>"), "sketches")
     links = stored(find_links(texts.select("doc", "text"), sketched), "links")
-    ends = links.select("doc", "other").union(links.select("other", "doc"))
-    counts = ends.groupBy("doc").agg(F.count("*").alias("n_links"))
+    counts = links.groupBy("doc").agg(F.sum("n").alias("n_links"))
     groups = connected_components(links, "doc", "other").withColumnRenamed("node", "doc").join(counts, "doc", "left")
     sets = sketched.groupBy("shingle_set").agg(F.min("doc").alias("doc"), F.min("doc_id").alias("least"))
     # The text that stands for a set brings the class to the set.
