@@ -113,6 +113,15 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert kept.count() == len(rows)
 
 
+@pytest.mark.parametrize("others", [0, 1500])
+def test_common_lines_count_whatever_the_size_of_their_host(spark, others):
+    menu = "\n".join(prose(k, 12) for k in range(6))
+    rows = [(k, f"{menu}\n{prose(100 + k, 5)}", "host") for k in range(14)]
+    rows += [(100 + k, prose(1000 + k, 60), "host") for k in range(others)]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert kept.count() == 1 + others  # the first document keeps the menu
+
+
 def test_suffix_tree_scores(docs, plain):
     low = [(d, [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t)), None]) for d, t in plain]
     counts = Counter(w for d, ws in low if d != 5 for w in ws)

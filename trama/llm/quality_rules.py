@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from trama.llm.arrow_text import (LOWER_VALUES, SpanHashes, TextSlice, find_words, mix, per_text, signed, stored,
                                   text_slices)
 
-#: A host's line is above the limits in more different texts than this, and in a larger share of them.
-MOST_TEXTS, MOST_SHARE = 50, 0.01
+#: A line that stands in more different texts of a host than this is common, however large the host is.
+MOST_TEXTS = 10
 #: A document with a smaller share of its words left is depleted.
 LEAST_LEFT = 0.3
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -84,26 +84,23 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["doc_id", "host", "text_hash", *METRICS, "lines"])
 
 
-def judge(docs: DataFrame, most_texts: int = MOST_TEXTS, most_share: float = MOST_SHARE,
-          least_left: float = LEAST_LEFT) -> DataFrame:
+def judge(docs: DataFrame, most_texts: int = MOST_TEXTS, least_left: float = LEAST_LEFT) -> DataFrame:
     """Return doc_id, text_hash, the statistics, base_failed, removed_words and kept for each row.
 
     docs: doc_id, text and source (the host). A null text has no words and
     fails; a null source is a host of its own. Exact copies and repeated rows
-    count as one text towards the limits. Other columns are ignored.
+    count as one text towards the limit. Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
                        "text", F.xxhash64("text").alias("text_hash"))
     kinds = ", ".join(f"{m} long" for m in METRICS)
     rows = stored(rows.mapInArrow(_measured, f"doc_id long, host string, text_hash long, {kinds}, "
                                              "lines array<struct<line: long, words: long>>"), "line-hashes")
-    hosts = rows.groupBy("host").agg(F.count_distinct("text_hash").alias("texts"))
     lines = rows.select("doc_id", "host", "text_hash", F.posexplode("lines").alias("at", "x")).select("*", "x.*").drop("x")
     # First by text, so that neither copies nor a common line meet in one task.
     common = (lines.groupBy("host", "line", "text_hash").agg(F.min("doc_id").alias("first"))
               .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("first").alias("first"))
-              .where(F.col("n") > most_texts)
-              .join(hosts, "host").where(F.col("n") > F.col("texts") * most_share).select("host", "line", "first"))
+              .where(F.col("n") > most_texts).select("host", "line", "first"))
     removed = (lines.join(common, ["host", "line"]).where(~F.col("doc_id").eqNullSafe(F.col("first")))
                .groupBy("doc_id", "text_hash", "at").agg(F.first("words").alias("words"))
                .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
