@@ -164,6 +164,17 @@ def test_weak_credentials_need_a_complement(spark):
     assert masked[1] == "id [secret] then [secret] end" and masked[2] == rows[1][1] and masked[6] is None
 
 
+def test_long_addresses_link_with_what_follows(spark):
+    # Made-up credentials.
+    rows = [(n * 1000 + lead, f"{'.' * lead} https://h.example/{'q' * n} {'.' * 300} password=hunter22")
+            for n in (20, 500, 900, 5000) for lead in (0, 150, 399)]
+    found = credential_links.find_credentials(spark.createDataFrame(rows, "doc_id long, text string"))
+    for r in found.select("doc_id", credential_links.written("spans").alias("s")).collect():
+        n, lead = divmod(r.doc_id, 1000)
+        end = lead + 19 + n
+        assert r.s == f"endpoint:{lead + 1}:{end},assign:{end + 302}:{end + 319}"
+
+
 def test_pseudonyms_keep_format_links_and_checks(spark):
     # Made-up personal data.
     text = "a.b7@x.org 4111 1111 1111 1111, +1 (555) 234-5678 or 10.2.3.4 on 2024-02-29; 4111111111111112 999.1.1.1 2023-02-30"

@@ -73,17 +73,19 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     # Only documents with a weak candidate need the join.
     parts = (scanned.where(F.size("weak") > 0).dropDuplicates(["doc"])
              .select("doc", F.explode(F.concat("strong", "weak")).alias("part")).select("doc", "part.*"))
-    weak = parts.where(F.col("rank") >= len(STRONG)).withColumn("cell", F.floor(F.col("start") / REACH))
+    weak = parts.where(F.col("rank") >= len(STRONG)).withColumn(
+        "cell", F.explode(F.sequence(F.floor(F.col("start") / REACH), F.floor(F.col("end") / REACH))))
     other = parts.select(F.col("doc").alias("_doc"), F.col("start").alias("_start"), F.col("end").alias("_end"),
                          F.col("rank").alias("_rank"),
-                         F.explode(F.sequence(F.floor((F.col("start") - REACH) / REACH) - 1,
+                         F.explode(F.sequence(F.floor((F.col("start") - REACH) / REACH),
                                               F.floor((F.col("end") + REACH) / REACH))).alias("_cell"))
     fits = F.lit(False)
     for kind, complements in COMPLEMENTS.items():
         fits |= (F.col("rank") == KINDS.index(kind)) & F.col("_rank").isin([KINDS.index(c) for c in complements])
     near = (F.col("_start") <= F.col("end") + REACH) & (F.col("_end") >= F.col("start") - REACH)
     linked = (weak.join(other, (F.col("doc") == F.col("_doc")) & (F.col("cell") == F.col("_cell")) & near & fits, "left_semi")
-              .groupBy("doc").agg(F.collect_list(F.struct("start", "rank", "end")).alias("linked")))
+              # A long span is found in several cells.
+              .groupBy("doc").agg(F.collect_set(F.struct("start", "rank", "end")).alias("linked")))
     return scanned.join(linked, "doc", "left").select(
         "doc_id", "doc", "strong", F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(SPANS)))).alias("spans"))
 
