@@ -190,6 +190,20 @@ def test_pseudonyms_keep_format_links_and_checks(spark):
     assert (out[1].n_mail, out[1].n_card, out[1].n_phone, out[1].n_address, out[1].n_date) == (1, 1, 1, 1, 1)
 
 
+def test_all_phone_numbers_change_and_stay_linked(spark):
+    # Made-up numbers.
+    forms = ["+1 (055) 134-5678", "(155) 234-5678", "555-034-5678", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+442079460958",
+             "+33 1.42.68.53.00", "+351 21 123 4567", "+34 600 123 456 2024-01-05", "+34 600 123 456 10.2.3.4"]
+    docs = spark.createDataFrame([(k, f"call {t}, now") for k, t in enumerate(forms)], "doc_id long, text string")
+    out = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    for k, form in enumerate(forms):
+        assert out[k].n_phone == 1 and out[k].text != f"call {form}, now"
+        if k < 8:
+            assert re.sub("[0-9]", "9", out[k].text) == re.sub("[0-9]", "9", f"call {form}, now")
+    assert "+44 (0)" in out[4].text and out[8].n_date == out[9].n_address == 1
+    assert len({re.sub("[^0-9]", "", out[k].text.replace("(0)", "")) for k in (3, 4, 5)}) == 1
+
+
 def test_a_permutation_reaches_every_number():
     assert sorted(pseudonyms.permute(k, 1000, b"key", "test") for k in range(1000)) == list(range(1000))
 

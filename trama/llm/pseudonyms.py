@@ -62,18 +62,40 @@ def card(form: str, key: bytes) -> str | None:
     return fill(form, body + check_digit(body))
 
 
-def phone(form: str, key: bytes) -> str | None:
-    """North American numbers: area code and exchange begin with 2 to 9."""
+#: Country codes of one and two digits; all others have three.
+SHORT_CODES = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
+
+def phone(form: str, key: bytes) -> str:
+    """Numbers with a country code keep it; those without one are North American."""
     digits = re.sub(r"[^0-9]", "", form)
+    if form[0] == "+" and (digits[0] != "1" or len(digits) != 11):
+        return foreign_phone(form, key)
     head, digits = digits[:-10], digits[-10:]
     if digits[0] < "2" or digits[3] < "2":
-        return None
+        # No area code or exchange begins so. Such numbers change among themselves.
+        while True:
+            digits = str(permute(int(digits), 10**10, key, "phone-other")).zfill(10)
+            if digits[0] < "2" or digits[3] < "2":
+                return fill(form, head + digits)
     number = ((int(digits[0]) - 2) * 8 + int(digits[3]) - 2) * 10**8 + int(digits[1:3] + digits[4:])
     first, rest = divmod(permute(number, 64 * 10**8, key, "phone"), 10**8)
     rest = str(rest).zfill(8)
     return fill(form, f"{head}{first // 8 + 2}{rest[:2]}{first % 8 + 2}{rest[2:]}")
 
 
+def foreign_phone(form: str, key: bytes) -> str:
+    # A zero in brackets is dialled within the country only and isn't part of the number.
+    before, zero, after = form.partition("(0)")
+    digits = re.sub(r"[^0-9]", "", before + after)
+    short = SHORT_CODES.match(digits)
+    code = short[0] if short else digits[:3]
+    n = len(digits) - len(code)
+    digits = code + str(permute(int(digits[len(code):]), 10**n, key, f"phone{code}-{n}")).zfill(n)
+    cut = len(re.sub(r"[^0-9]", "", before))
+    return fill(before, digits[:cut]) + zero + fill(after, digits[cut:])
+
+
 def network_address(form: str, key: bytes) -> str | None:
     parts = [int(p) for p in form.split(".")]
     if max(parts) > 255:
@@ -123,12 +145,16 @@ def mail(form: str, key: bytes) -> str:
     return "".join(reversed(out)) + "@" + host
 
 
+ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
+DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{4})(?![0-9]|[./-][0-9])"
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "mail": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mail),
     "card": (r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})(?![0-9])", card),
-    "phone": (r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", phone),
-    "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", network_address),
-    "date": (r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{4})(?![0-9]|[./-][0-9])", date),
+    # North American, or 8 to 15 digits after a plus sign, up to a date or network address that follows
+    "phone": (r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+              rf"|(?<![0-9+])\+[1-9](?:(?! (?:{ADDRESS}|{DATE}))[ .()/-]{{0,3}}[0-9]){{7,14}}(?![0-9])", phone),
+    "address": (ADDRESS, network_address),
+    "date": (DATE, date),
 }
 HINT = re.compile(r"[0-9]|@")
 
