@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trama.llm import (byte_pairs, credential_links, norm_buckets, packing, pseudonyms, quality_rules,
-                       repeated_spans, shingle_join, suffix_tree)
+                       repeated_spans, shingle_join, suffix_tree, super_minhash)
 from trama.sources.tables import read_table
 
 
@@ -46,6 +46,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return shingle_join.near_duplicates(read_table(spark, data_dir, "documents")).drop("doc")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near duplicates that each document belongs to; its first document is kept."""
+    found = super_minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def documents_with_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the credentials in every document."""
     found = credential_links.find_credentials(read_table(spark, data_dir, "documents"))
