@@ -2,10 +2,12 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from trama.operators.posts_cleaning import clean_posts
-from trama.plans.posts_jobs import add_loads, clean_table, read_partitioned, write_partitioned, write_summary_csv
+from trama.plans.posts_jobs import add_files, clean_table, read_partitioned, write_partitioned, write_summary_csv
+from trama.sources import loads
 from trama.sources.results import EXACT_CSV
 from trama.streaming import posts_stream
 from trama.operators.posts_features import enrich_posts
@@ -37,20 +39,62 @@ def test_incremental_loads_any_order_and_repeats(spark, scratch):
     expected = sorted(clean_posts(a.unionByName(b)).collect())
     for order, root in (([a, b], f"{scratch}/fw"), ([b, a, b, a], f"{scratch}/bw")):
         for load in order:
-            add_loads(load, root)
+            add_files(load, root)
         assert sorted(clean_table(spark, root).collect()) == expected
     assert {r.tweet_id: r.likes for r in clean_table(spark, root).collect()} == {"t1": 10, "t2": 2}
 
 
-def test_a_load_writes_only_its_own_files(spark, scratch):
+def test_a_load_writes_only_new_files(spark, scratch):
     a, b = _loads(spark)
-    add_loads(a, f"{scratch}/t")
+    add_files(a, f"{scratch}/t")
     before = {p: p.stat().st_mtime_ns for p in Path(f"{scratch}/t").rglob("*.parquet")}
-    add_loads(b, f"{scratch}/t")
+    add_files(b, f"{scratch}/t")
     after = {p: p.stat().st_mtime_ns for p in Path(f"{scratch}/t").rglob("*.parquet")}
     assert before and before.items() < after.items()
 
 
+def test_an_applied_file_is_skipped_and_a_stopped_load_changes_nothing(spark, scratch, monkeypatch):
+    a, b = _loads(spark)
+    root = f"{scratch}/t"
+    add_files(a, root)
+    add_files(a.withColumn("likes", F.col("likes") + 100), root)  # the same file again
+    before = sorted(clean_table(spark, root).collect())
+    assert [r.likes for r in before] == [1, 2]
+    # A load stops after it has written its rows, before it is published.
+    commit = VersionedTable.commit
+
+    def stopped(self, parts, version=None):
+        parts["filas"].write.parquet(f"{self.root}/v={self.version() + 1}/filas")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(VersionedTable, "commit", stopped)
+    with pytest.raises(RuntimeError):
+        add_files(b, root)
+    monkeypatch.setattr(VersionedTable, "commit", commit)
+    assert sorted(clean_table(spark, root).collect()) == before
+    add_files(b, root)
+    assert [r.likes for r in sorted(clean_table(spark, root).collect())] == [10, 2]
+
+
+def test_folding_keeps_rows_and_names(spark, scratch, monkeypatch):
+    monkeypatch.setattr(loads, "FOLD", 3)
+    days = [raw(spark, [dict(archivo=f"landing/tweets/2024/01/{d:02}/f.csv", tweet_id=f"t{d % 5}", likes=d)]) for d in range(1, 9)]
+    for rows in days + days[:2]:
+        add_files(rows, f"{scratch}/t")
+    assert {r.tweet_id: r.likes for r in clean_table(spark, f"{scratch}/t").collect()} == {"t0": 5, "t1": 6, "t2": 7, "t3": 8, "t4": 4}
+
+
+def test_streams_keep_landing_files_that_are_stored_in_parts(spark, scratch):
+    files = [f"landing/tweets/2024/01/{d:02}/f.csv" for d in (8, 9, 10)]
+    rows = raw(spark, [dict(archivo=f, tweet_id=f"t{k}", fecha_publicacion=f"{f[15:25].replace('/', '-')} 10:00:00")
+                       for f in files for k in range(8)])
+    rows.repartition(4).write.parquet(f"{scratch}/landing")  # each part holds rows of every file
+    for start, table in ((posts_stream.start_clean_stream, "posts"), (posts_stream.start_hourly_stream, "hours")):
+        start(spark, f"{scratch}/landing", f"{scratch}/{table}", f"{scratch}/{table}-progress", max_files=1).awaitTermination()
+    assert sorted(posts_stream.clean_table(spark, f"{scratch}/posts").collect()) == sorted(clean_posts(rows).collect())
+    assert sorted(r.publicaciones for r in posts_stream.hourly_table(spark, f"{scratch}/hours").collect()) == [8, 8, 8]
+
+
 def test_streams_take_files_in_any_order_and_with_new_progress(spark, scratch):
     # The first file to arrive holds a post dated years ahead of the others.
     days = [("2031/06/02", "2031-06-01 10:00:00"), ("2024/06/02", "2024-06-01 10:00:00"), ("2024/01/02", "2024-01-01 10:00:00")]

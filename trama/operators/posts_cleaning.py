@@ -75,6 +75,11 @@ def rank_deliveries(checked: DataFrame, name: str = "_entrega") -> DataFrame:
     return checked.withColumn(name, F.row_number().over(w))
 
 
+def latest_deliveries(checked: DataFrame) -> DataFrame:
+    """The delivery of each post that cleaning keeps. Of more rows it can only be one of those kept of each part."""
+    return rank_deliveries(checked).filter(F.col("_entrega") == 1).drop("_entrega")
+
+
 def normalize(df: DataFrame, *keep: str) -> DataFrame:
     """Typed and normalized clean columns from raw ones, after the raw columns in ``keep``."""
     return df.select(
@@ -92,8 +97,7 @@ def normalize(df: DataFrame, *keep: str) -> DataFrame:
 
 def clean_posts(raw: DataFrame) -> DataFrame:
     """The 14-column clean table: checked, deduplicated, normalized."""
-    ranked = rank_deliveries(raw.filter(passes_row_checks()))
-    return normalize(ranked.filter(F.col("_entrega") == 1))
+    return normalize(latest_deliveries(raw.filter(passes_row_checks())))
 
 
 def quarantine_reasons(raw: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from trama.functions.text import code_points, hashtag_token_count
-from trama.operators.posts_cleaning import CLEAN_COLUMNS, RAW_COLUMNS, clean_posts, passes_row_checks
+from trama.functions.timeparse import landing_day
+from trama.operators.posts_cleaning import CLEAN_COLUMNS, RAW_COLUMNS, latest_deliveries, normalize, passes_row_checks
 from trama.operators.posts_features import enrich_posts
 from trama.plans import posts_reports as R
 from trama.session import fresh_work_dir
+from trama.sources.loads import LoadedTable
 from trama.sources.results import EXACT_CSV, write_report
 from trama.sources.tables import read_table, use_utc
 
@@ -118,24 +120,23 @@ def posts_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 # --------------------------------------------------------- incremental loads
 
-def add_by_file(rows: DataFrame, path: str) -> None:
-    """Store rows apart for each landing file (archivo), leaving all other files' rows alone.
-
-    Loading a file again replaces its rows, so a load that was stopped or runs
-    twice neither loses nor doubles any, in whatever order files arrive.
-    """
-    (rows.hint("rebalance", "archivo").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("archivo").parquet(path))
+def posts_table(spark: SparkSession, table_root: str) -> LoadedTable:
+    """The persistent posts table: for each post, the delivery that cleaning keeps, as it was delivered."""
+    return LoadedTable(spark, table_root, lambda rows: latest_deliveries(rows).select(*RAW_COLUMNS))
 
 
-def add_loads(rows: DataFrame, table_root: str) -> None:
-    """Add landing files, given as their raw rows, to the persistent posts table."""
-    add_by_file(rows.filter(passes_row_checks()).select(*RAW_COLUMNS), table_root)
+def add_files(rows: DataFrame, table_root: str) -> None:
+    """Apply landing files, given as all their raw rows, that the table doesn't hold yet."""
+    table = posts_table(rows.sparkSession, table_root)
+    names = table.new(rows.select(F.col("archivo").alias("carga")).distinct())
+    new = rows.join(names.select(F.col("carga").alias("archivo")), "archivo", "left_semi")
+    table.add(new.filter(passes_row_checks()), names)
 
 
 def clean_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The persistent table as clean posts: the winning delivery of each post over all files loaded."""
-    return clean_posts(spark.read.schema(raw_schema()).parquet(table_root))
+    """The persistent table as clean posts."""
+    rows = posts_table(spark, table_root).read()
+    return normalize(spark.createDataFrame([], raw_schema()) if rows is None else rows)
 
 
 def raw_schema() -> StructType:
@@ -145,10 +146,13 @@ def raw_schema() -> StructType:
 
 def posts_incremental_upsert(spark: SparkSession, data_dir: str,
                              table_root: str | None = None) -> DataFrame:
-    """Merge the landing files into a persistent clean table, each file a load of its own."""
+    """Merge the landing files into a persistent clean table, in one load for each year of arrival."""
     use_utc(spark)
     root = table_root or fresh_work_dir(spark, "posts_table")
-    add_loads(read_table(spark, data_dir, "posts_raw"), root)
+    raw = read_table(spark, data_dir, "posts_raw")
+    year = F.year(landing_day(F.col("archivo")))
+    for (arrived,) in sorted(raw.select(year).distinct().collect(), key=lambda r: (r[0] is None, r[0])):
+        add_files(raw.filter(year.eqNullSafe(F.lit(arrived))), root)
     return clean_table(spark, root)
 
 

@@ -16,9 +16,10 @@ FIELDS = ["tweet_id", "usuario_id", "texto", "fecha_publicacion", "likes", "retw
           "num_hashtags", "longitud_texto"]
 INT_FIELDS = {"likes", "retweets", "respuestas", "num_hashtags", "longitud_texto"}
 
-# One field: quoted (doubled quotes inside) or bare. Possessive quantifiers
-# keep Java's matcher from recursing once per character on long texts.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+# One field: quoted (doubled quotes inside), or bare and then not beginning with
+# a quote. Possessive quantifiers keep Java's matcher from recursing once per
+# character on long texts.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?+)'
 # A whole well-formed record: fields separated by commas.
 RECORD = "^" + _FIELD + "(?:," + _FIELD + r")*+\z"
 # Each field followed by its comma (a comma is appended to the line).
@@ -45,7 +46,9 @@ def parse_post_lines(lines: DataFrame, file_col: str = "archivo", line_col: str
     """Returns (records, quarantine) from raw CSV lines.
 
     Line 1 of every file is its header and blank lines are skipped; lines without a number are no header.
+    Lines may have ended in LF or CR LF: one carriage return at the end is no part of the record.
     """
+    lines = lines.withColumn(text_col, F.regexp_replace(text_col, r"\r\z", ""))
     body = lines.filter(F.coalesce(F.col(line_col) != 1, F.lit(True)) & (F.trim(F.col(text_col)) != ""))
     parts = F.regexp_extract_all(F.concat(F.col(text_col), F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
     staged = body.select(file_col, line_col, text_col, parts.alias("_f"))

@@ -51,8 +51,8 @@ def unescape_literal(texts: pd.Series) -> pd.Series:
 
 
 def strip_blanks(c: Column) -> Column:
-    """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    """Remove leading and trailing spaces and tabs, and the carriage return that a line end of two characters leaves."""
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]*\r?\z", "")
 
 
 def scoped_bnode(label: Column, scope: Column) -> Column:
@@ -61,12 +61,10 @@ def scoped_bnode(label: Column, scope: Column) -> Column:
 
 
 def parse_ntriples(lines: DataFrame, scope_col: str = "archivo",
-                   line_col: str = "linea", text_col: str = "contenido", keep_scope: bool = False):
+                   line_col: str = "linea", text_col: str = "contenido"):
     """Parse N-Triples lines; returns (triples, quarantine).
 
-    With keep_scope the triples keep the column of their file.
-
-    Blank lines and comment lines are skipped. Every other line must be one
+    Lines may have ended in LF or CR LF. Blank lines and comment lines are skipped. Every other line must be one
     statement, else it is quarantined with its scope and line number. Blank
     nodes are renamed per scope, so equal labels in two files differ.
     Triples come back as a bag; call distinct() for the set.
@@ -88,7 +86,6 @@ def parse_ntriples(lines: DataFrame, scope_col: str = "archivo",
     escaped = typed.filter(has_escape).withColumns({c: unescape_literal(F.col(c)) for c in parts})
     both = plain.unionByName(escaped)
     triples = both.select(
-        *[scope_col] * keep_scope,
         F.when(F.col("s_bnode") != "", scoped_bnode(F.col("s_bnode"), scope))
         .otherwise(F.col("s_iri")).alias("s"),
         "p",

@@ -1,8 +1,8 @@
 """Continuous N-Triples ingest into a triples store that stays a set.
 
-Dump files land as tables of (archivo, linea, contenido); each file arrives
-whole. Each file's triples and malformed lines are stored apart, replacing
-those of an earlier load of the same file, and become one set when read.
+Dump files land as tables of (archivo, linea, contenido). Each micro-batch adds
+its triples and its malformed lines once (see trama.streaming.posts_stream);
+blank nodes belong to their archivo, whichever batch brings its lines.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from trama.functions.rdf_terms import TRIPLE_COLUMNS
-from trama.plans.posts_jobs import add_by_file
+from trama.sources.loads import LoadedTable
 from trama.sources.rdf_text import parse_ntriples
 from trama.streaming.posts_stream import start
 
@@ -20,24 +19,24 @@ NT_SCHEMA = StructType([StructField("archivo", StringType()), StructField("linea
                         StructField("contenido", StringType())])
 
 
-def add_files(lines: DataFrame, store_root: str) -> None:
-    lines = lines.persist()
-    try:
-        triples, quarantine = parse_ntriples(lines, keep_scope=True)
-        add_by_file(triples.select("archivo", *TRIPLE_COLUMNS).distinct(), f"{store_root}/triples")
-        add_by_file(quarantine, f"{store_root}/quarantine")
-    finally:
-        lines.unpersist()
+def stored(spark: SparkSession, store_root: str, part: str) -> LoadedTable:
+    """part: triples or quarantine."""
+    return LoadedTable(spark, f"{store_root}/{part}", DataFrame.distinct)
 
 
 def start_ntriples_stream(spark: SparkSession, landing_dir: str, store_root: str,
                           checkpoint_dir: str, max_files: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
+    def add(lines: DataFrame, name: str) -> None:
+        triples, quarantine = parse_ntriples(lines)
+        stored(spark, store_root, "quarantine").add_once(quarantine, name)
+        stored(spark, store_root, "triples").add_once(triples, name)
+
     reader = spark.readStream.schema(NT_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return start(reader.parquet(landing_dir), lambda lines: add_files(lines, store_root), checkpoint_dir, available_now)
+    return start(reader.parquet(landing_dir), add, checkpoint_dir, available_now)
 
 
 def store_table(spark: SparkSession, store_root: str) -> DataFrame:
-    return spark.read.parquet(f"{store_root}/triples").select(*TRIPLE_COLUMNS).distinct()
+    return stored(spark, store_root, "triples").read()

@@ -1,10 +1,13 @@
 """Streaming jobs over landing post files.
 
-New landing files are read with the declared raw schema as a file stream. A
-micro-batch stores what its files hold apart for each file; tables and totals
-are derived when read. So files may arrive in any order, posts may be dated
-ever so late or early, and a batch that Spark replays, or that a job started
-with new progress meets again, replaces its own rows only.
+New landing files are read with the declared raw schema as a file stream. Each
+micro-batch is one load of a table (see trama.sources.loads), named by the
+stream's saved progress and the batch's number: a batch that Spark replays is
+skipped, and what a batch holds never replaces rows of another. A landing file
+may come as several stored files, in different batches. Tables and totals are
+derived from rows of which repeats don't count, so files may arrive in any
+order, posts may be dated ever so late or early, and a job that starts with new
+progress may read files again.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from trama.functions.timeparse import landing_day, parse_post_time
 from trama.operators.posts_cleaning import passes_row_checks, strip_spaces
 from trama.plans import posts_jobs
-from trama.plans.posts_jobs import add_by_file, add_loads, raw_schema
+from trama.plans.posts_jobs import posts_table, raw_schema
+from trama.sources.loads import LoadedTable
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
@@ -29,10 +33,14 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files: int | None =
     return reader.parquet(landing_dir)
 
 
-def start(stream: DataFrame, add: Callable[[DataFrame], None], checkpoint_dir: str,
+def start(stream: DataFrame, add: Callable[[DataFrame, str], None], checkpoint_dir: str,
           available_now: bool = True) -> StreamingQuery:
-    """Run `add` on every micro-batch; progress lives in checkpoint_dir."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(lambda rows, _: add(rows))
+    """Run `add` on every micro-batch, with a name that no other batch has; progress lives in checkpoint_dir."""
+    def add_batch(rows: DataFrame, number: int) -> None:
+        progress = rows.sparkSession.read.json(f"{checkpoint_dir}/metadata").first()["id"]
+        add(rows, f"{progress}/{number}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -40,8 +48,10 @@ def start(stream: DataFrame, add: Callable[[DataFrame], None], checkpoint_dir: s
 def start_clean_stream(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the posts table current."""
-    return start(read_landing(spark, landing_dir, max_files), lambda rows: add_loads(rows, table_root),
-                 checkpoint_dir, available_now)
+    def add(rows: DataFrame, name: str) -> None:
+        posts_table(spark, table_root).add_once(rows.filter(passes_row_checks()), name)
+
+    return start(read_landing(spark, landing_dir, max_files), add, checkpoint_dir, available_now)
 
 
 def clean_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -56,7 +66,7 @@ def monthly_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def on_time(rows: DataFrame, max_delay_hours: int = 48) -> DataFrame:
-    """The different posts per file, UTC hour and country, from rows that arrived on time.
+    """The posts of each UTC hour and country, from rows that arrived on time.
 
     A row counts when it passes the row checks, has a posting time, and that
     time is at most ``max_delay_hours`` before midnight of its landing day.
@@ -65,18 +75,21 @@ def on_time(rows: DataFrame, max_delay_hours: int = 48) -> DataFrame:
     arrival = F.to_timestamp(landing_day(F.col("archivo")))
     return (rows.filter(passes_row_checks())
             .filter(ts >= arrival - F.expr(f"INTERVAL {max_delay_hours} HOURS"))
-            .select("archivo", "tweet_id", strip_spaces(F.upper("pais")).alias("pais"),
-                    F.date_trunc("hour", ts).alias("ventana_inicio")).distinct())
+            .select("tweet_id", strip_spaces(F.upper("pais")).alias("pais"), F.date_trunc("hour", ts).alias("ventana_inicio")))
+
+
+def hourly_posts(spark: SparkSession, table_root: str) -> LoadedTable:
+    return LoadedTable(spark, table_root, DataFrame.distinct)
 
 
 def start_hourly_stream(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the on-time posts of each hour and country current."""
-    return start(read_landing(spark, landing_dir, max_files), lambda rows: add_by_file(on_time(rows), table_root),
+    return start(read_landing(spark, landing_dir, max_files), lambda rows, name: hourly_posts(spark, table_root).add_once(on_time(rows), name),
                  checkpoint_dir, available_now)
 
 
 def hourly_table(spark: SparkSession, table_root: str) -> DataFrame:
     """Posts per hour and country; one that several files hold counts once."""
-    return (spark.read.parquet(table_root).select("ventana_inicio", "pais", "tweet_id").distinct()
+    return (hourly_posts(spark, table_root).read()
             .groupBy("ventana_inicio", "pais").agg(F.count(F.lit(1)).alias("publicaciones")))
