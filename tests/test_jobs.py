@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trama.operators.posts_cleaning import clean_posts
 from trama.plans.posts_jobs import add_files, clean_table, read_partitioned, write_partitioned, write_summary_csv
 from trama.sources import loads
-from trama.sources.results import EXACT_CSV
+from trama.sources.results import EXACT_CSV_READ
 from trama.streaming import posts_stream
 from trama.operators.posts_features import enrich_posts
 from trama.sources.versioned import VersionedTable
@@ -63,7 +63,7 @@ def test_an_applied_file_is_skipped_and_a_stopped_load_changes_nothing(spark, sc
     # A load stops after it has written its rows, before it is published.
     commit = VersionedTable.commit
 
-    def stopped(self, parts, version=None):
+    def stopped(self, parts):
         parts["filas"].write.parquet(f"{self.root}/v={self.version() + 1}/filas")
         raise RuntimeError("stopped")
 
@@ -109,10 +109,10 @@ def test_streams_take_files_in_any_order_and_with_new_progress(spark, scratch):
 
 
 def test_csv_keeps_every_text(spark, scratch):
-    texts = ["\tCO", "CO ", " CO", 'a "b" \\ c', "two\nlines", "x,y", None]
+    texts = ["\tCO", "CO ", " CO", 'a "b" \\ c', "two\nlines", "x,y", "", None]
     rows = spark.createDataFrame([(t, k) for k, t in enumerate(texts)], "pais string, n int")
     write_summary_csv(rows, f"{scratch}/csv", ["pais"])
-    back = spark.read.schema(rows.schema).options(**EXACT_CSV).csv(f"{scratch}/csv")
+    back = spark.read.schema(rows.schema).options(**EXACT_CSV_READ).csv(f"{scratch}/csv")
     assert {r.n: r.pais for r in back.collect()} == dict(enumerate(texts))
 
 

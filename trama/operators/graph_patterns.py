@@ -1,16 +1,23 @@
 """Graph patterns over a triples table.
 
+The table may hold statements more than once: solutions count each once.
+
 A triple pattern has a subject, predicate and object, each a variable
 (``Var('f')``) or a constant (``IRI(...)``, ``Lit(...)``). Matching one
 pattern is a filtered scan of the triples table: constants become filters that
-reach the Parquet scan, variables become struct columns. Patterns combine with
-equi-joins on their shared variables, optional parts with left joins, and the
-result is a solutions table with one column per variable.
+reach the Parquet scan, variables become struct columns. Patterns that describe
+one subject need one scan together: its statements are grouped and then
+expanded to solutions. Other patterns combine with equi-joins on their shared
+variables, optional parts with left joins, and the result is a solutions table
+with one column per variable.
 """
 
 from __future__ import annotations
 
+import operator
+import zlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +57,28 @@ def _object_filter(o) -> Column:
             & (F.col("o_type") == dtype) & (F.col("o_lang") == lang))
 
 
+#: Stored graphs may be laid out by this column, the predicate's group; patterns then read the groups of their predicates only.
+GROUP, GROUPS = "grupo", 64
+
+
+def with_group(triples: DataFrame) -> DataFrame:
+    """Add the column that a graph is laid out by."""
+    return triples.withColumn(GROUP, (F.crc32(F.col("p").cast("binary")) % GROUPS).cast("int"))
+
+
+def of_predicates(g: DataFrame, *predicates: IRI) -> DataFrame:
+    """The statements with one of these predicates."""
+    g = g.filter(F.col("p").isin([p.value for p in predicates]))
+    return g.filter(F.col(GROUP).isin(sorted({zlib.crc32(p.value.encode()) % GROUPS for p in predicates}))) if GROUP in g.columns else g
+
+
 def match(g: DataFrame, s, p, o) -> DataFrame:
     """Solutions of one triple pattern."""
     cond = F.lit(True)
     if isinstance(s, IRI):
         cond = cond & (F.col("s") == s.value)
     if isinstance(p, IRI):
-        cond = cond & (F.col("p") == p.value)
+        g = of_predicates(g, p)
     if not isinstance(o, Var):
         cond = cond & _object_filter(o)
     cols: dict[str, Column] = {}
@@ -69,33 +91,76 @@ def match(g: DataFrame, s, p, o) -> DataFrame:
             cond = cond & (cols[o.name] == T.object_term())
         else:
             cols[o.name] = T.object_term()
-    return g.filter(cond).select(*[c.alias(n) for n, c in cols.items()])
+    return g.filter(cond).select(*[c.alias(n) for n, c in cols.items()]).distinct()
+
+
+def star(g: DataFrame, *patterns) -> DataFrame:
+    """Solutions of patterns with the same subject variable, constant predicates and different object variables.
+
+    The graph is scanned once. A subject's values for these predicates are
+    gathered in one row before they are combined, so this is for properties
+    of which one subject has thousands of values at most; join() the match()
+    of others.
+    """
+    wanted = [(F.col("p") == p.value) & (F.lit(True) if isinstance(o, Var) else _object_filter(o)) for _, p, o in patterns]
+    found = of_predicates(g, *(p for _, p, _ in patterns)).filter(reduce(operator.or_, wanted))
+    subjects = found.groupBy("s").agg(*[F.collect_set(F.when(w, T.object_term())).alias(f"_{k}") for k, w in enumerate(wanted)])
+    rows = subjects.filter(reduce(operator.and_, [F.size(f"_{k}") > 0 for k in range(len(patterns))]))
+    for k, (_, _, o) in enumerate(patterns):
+        if isinstance(o, Var):
+            rows = rows.withColumn(f"_{k}", F.explode(f"_{k}"))
+    return rows.select(T.subject_term(F.col("s")).alias(patterns[0][0].name),
+                       *[F.col(f"_{k}").alias(o.name) for k, (_, _, o) in enumerate(patterns) if isinstance(o, Var)])
 
 
 def join(*solutions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join solution tables on their shared variables, left to right; each needs one shared with those before."""
+    """Join solution tables on their shared variables, left to right.
+
+    A variable that may be unbound, because it comes from an optional part,
+    agrees with any value and takes it. Two tables need a shared variable that
+    both always bind; else each row would meet all others.
+    """
     out = solutions[0]
     for nxt in solutions[1:]:
         shared = [c for c in out.columns if c in nxt.columns]
-        if not shared:
-            raise ValueError(f"{nxt.columns} share no variable with {out.columns}")
-        out = out.join(nxt, shared, how)
+        firm = [c for c in shared if not out.schema[c].nullable and not nxt.schema[c].nullable]
+        if not firm:
+            raise ValueError(f"{nxt.columns} share no variable with {out.columns} that is always bound")
+        loose = [c for c in shared if c not in firm]
+        if not loose:
+            out = out.join(nxt, firm, how)
+            continue
+        right = nxt.select(*[F.col(c).alias(f"_{c}" if c in shared else c) for c in nxt.columns])
+        agree = [F.col(c) == F.col(f"_{c}") for c in firm]
+        agree += [F.col(c).isNull() | F.col(f"_{c}").isNull() | (F.col(c) == F.col(f"_{c}")) for c in loose]
+        out = out.join(right, reduce(operator.and_, agree), how).select(
+            *[F.coalesce(c, f"_{c}").alias(c) if c in loose else c for c in out.columns], *[c for c in nxt.columns if c not in shared])
     return out
 
 
 def bgp(g: DataFrame, *patterns) -> DataFrame:
     """A basic graph pattern: all patterns joined on shared variables.
 
-    Each pattern shares a variable with an earlier one; joins follow the given order.
+    Each pattern shares a variable with an earlier one. Patterns of one
+    subject are read together.
     """
-    return join(*[match(g, *pat) for pat in patterns])
+    groups: list[list[tuple]] = []
+    for pattern in patterns:
+        s, p, o = pattern
+        for group in groups:
+            names = [s.name if isinstance(s, Var) else None, *(x.name for _, _, x in group if isinstance(x, Var))]
+            if isinstance(s, Var) and group[0][0] == s and isinstance(p, IRI) and isinstance(group[0][1], IRI) and not (isinstance(o, Var) and o.name in names):
+                group.append(pattern)
+                break
+        else:
+            groups.append([pattern])
+    return join(*[star(g, *group) if len(group) > 1 else match(g, *group[0]) for group in groups])
 
 
 def optional(left: DataFrame, right: DataFrame) -> DataFrame:
     """Keep every left solution; extend it with each compatible right one.
 
-    The shared variables must be bound in every left solution (as they are
-    when they come from a required pattern), so a plain left join is exact.
+    The right side may hold optional parts of its own.
     """
     return join(left, right, how="left")
 

@@ -42,6 +42,11 @@ def graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_set(read_table(spark, data_dir, "triples"))
 
 
+def statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored graph for patterns, which count repeated statements once."""
+    return read_table(spark, data_dir, "triples").withColumn("o_lang", F.lower("o_lang"))
+
+
 def films(g_: DataFrame) -> DataFrame:
     return match(g_, f, TYPE, PELICULA)
 
@@ -54,9 +59,15 @@ def _txt(v: Var) -> Column:
     return T.text(F.col(v.name))
 
 
+def listing_solutions(g_: DataFrame) -> DataFrame:
+    return bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t), (f, DURATION, d), (f, DISTRIBUTOR, x), (f, RELEASE, r))
+
+
 def listing(g_: DataFrame) -> DataFrame:
-    sol = bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t), (f, DURATION, d),
-              (f, DISTRIBUTOR, x), (f, RELEASE, r))
+    return decoded_listing(listing_solutions(g_))
+
+
+def decoded_listing(sol: DataFrame) -> DataFrame:
     return sol.select(_iri(f).alias("pelicula"), _txt(t).alias("titulo"),
                       T.as_integer(F.col("d")).alias("duracion"),
                       _txt(x).alias("distribuidora"),
@@ -65,29 +76,28 @@ def listing(g_: DataFrame) -> DataFrame:
 
 def films_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, running time, distributor and release date of every film."""
-    return listing(graph(spark, data_dir)).orderBy("titulo")
+    return listing(statements(spark, data_dir)).orderBy("titulo")
 
 
 def films_for_age(spark: SparkSession, data_dir: str, edad: int = 12) -> DataFrame:
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     ratings = match(g_, r, MIN_AGE, e).filter(T.as_integer(F.col("e")) <= edad)
-    sol = join(bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t), (f, DURATION, d),
-                   (f, RATING, r)), ratings,
-               match(g_, f, GENRE, g), match(g_, g, LABEL, l))
+    sol = join(bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t), (f, DURATION, d), (f, RATING, r), (f, GENRE, g)),
+               ratings, match(g_, g, LABEL, l))
     return sol.select(_iri(f).alias("pelicula"), _txt(t).alias("titulo"),
                       _txt(l).alias("generoLabel"),
                       T.as_integer(F.col("d")).alias("duracion")
                       ).orderBy(F.col("duracion").desc_nulls_last())
 
 
-def _in_3d(g_: DataFrame) -> DataFrame:
-    return match(g_, f, IN_3D, b).filter(T.as_boolean(F.col("b")) == F.lit(True))
+def _in_3d(g_: DataFrame, *patterns) -> DataFrame:
+    """Titled films in 3D, with more of their properties."""
+    sol = bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t), (f, IN_3D, b), *patterns)
+    return sol.filter(T.as_boolean(F.col("b")) == F.lit(True))
 
 
 def films_3d(spark: SparkSession, data_dir: str) -> DataFrame:
-    g_ = graph(spark, data_dir)
-    sol = join(bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t)), _in_3d(g_),
-               match(g_, f, DISTRIBUTOR, x))
+    sol = _in_3d(statements(spark, data_dir), (f, DISTRIBUTOR, x))
     return sol.select(_iri(f).alias("pelicula"), _txt(t).alias("titulo"),
                       _txt(x).alias("distribuidora"))
 
@@ -97,26 +107,26 @@ def _titled_durations(g_: DataFrame) -> DataFrame:
 
 
 def films_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    sol = _titled_durations(graph(spark, data_dir))
+    sol = _titled_durations(statements(spark, data_dir))
     return sol.select(_iri(f).alias("pelicula"), _txt(t).alias("titulo"),
                       T.as_integer(F.col("d")).alias("duracion")
                       ).orderBy(F.col("duracion").desc_nulls_last())
 
 
 def films_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    sol = bgp(graph(spark, data_dir), (f, TYPE, PELICULA), (f, DURATION, d))
+    sol = bgp(statements(spark, data_dir), (f, TYPE, PELICULA), (f, DURATION, d))
     total, mean = aggregate_or_default(sol, T.as_integer(F.col("d")))
     return sol.agg(mean.cast("double").alias("promedio"), total.alias("total"))
 
 
 def films_has_title(spark: SparkSession, data_dir: str,
                     titulo: str = "El Faro de Niebla") -> DataFrame:
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     return exists(join(match(g_, f, TITLE, Lit(titulo)), films(g_)))
 
 
 def films_directors(spark: SparkSession, data_dir: str) -> DataFrame:
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     required = join(bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t), (f, DIRECTOR, r)),
                     match(g_, r, NAME, n))
     sol = optional(required, match(g_, r, NATIONALITY, x))
@@ -132,14 +142,14 @@ def _genre_labels(g_: DataFrame, *extra) -> DataFrame:
 
 
 def films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    sol = _genre_labels(graph(spark, data_dir))
+    sol = _genre_labels(statements(spark, data_dir))
     grouped = sol.groupBy("l").agg(F.count(F.lit(1)).alias("cantidad"))
     return grouped.select(_txt(l).alias("generoLabel"), "cantidad").orderBy(
         F.col("cantidad").desc())
 
 
 def films_long_genres(spark: SparkSession, data_dir: str, minutos: int = 110) -> DataFrame:
-    sol = _genre_labels(graph(spark, data_dir), (f, DURATION, d))
+    sol = _genre_labels(statements(spark, data_dir), (f, DURATION, d))
     dur = T.as_integer(F.col("d"))
     grouped = sol.groupBy("l").agg(
         F.count(F.lit(1)).alias("cantidad"), F.avg(dur).alias("_avg"),
@@ -151,7 +161,7 @@ def films_long_genres(spark: SparkSession, data_dir: str, minutos: int = 110) ->
 
 
 def films_genre_duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    sol = _genre_labels(graph(spark, data_dir), (f, DURATION, d))
+    sol = _genre_labels(statements(spark, data_dir), (f, DURATION, d))
     dur = T.as_integer(F.col("d"))
     grouped = sol.groupBy("l").agg(
         F.min(dur).alias("minimo"), F.max(dur).alias("maximo"),
@@ -163,9 +173,9 @@ def films_genre_duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def films_3d_or_long(spark: SparkSession, data_dir: str, minutos: int = 120) -> DataFrame:
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     base = _titled_durations(g_)
-    branch_3d = join(base, _in_3d(g_)).select("t", "d", F.lit(True).alias("en3D"))
+    branch_3d = _in_3d(g_, (f, DURATION, d)).select("t", "d", F.lit(True).alias("en3D"))
     branch_long = base.filter(T.as_integer(F.col("d")) > minutos).select(
         "t", "d", F.lit(False).alias("en3D"))
     sol = union(branch_3d, branch_long).distinct()
@@ -174,13 +184,12 @@ def films_3d_or_long(spark: SparkSession, data_dir: str, minutos: int = 120) ->
 
 
 def subgraph_3d(g_: DataFrame) -> DataFrame:
-    sol = join(bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t)), _in_3d(g_),
-               match(g_, f, DISTRIBUTOR, x))
+    sol = _in_3d(g_, (f, DISTRIBUTOR, x))
     return construct(sol, [(f, TYPE, PELICULA), (f, TITLE, t), (f, DISTRIBUTOR, x)])
 
 
 def films_length_band(spark: SparkSession, data_dir: str, minutos: int = 120) -> DataFrame:
-    sol = _titled_durations(graph(spark, data_dir))
+    sol = _titled_durations(statements(spark, data_dir))
     dur = T.as_integer(F.col("d"))
     band = F.when(dur > minutos, "larga").when(dur <= minutos, "estandar")
     return sol.select(_iri(f).alias("pelicula"), _txt(t).alias("titulo"),
@@ -188,7 +197,7 @@ def films_length_band(spark: SparkSession, data_dir: str, minutos: int = 120) ->
 
 
 def films_director_optional_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     titled = bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t))
     group = join(match(g_, f, DIRECTOR, r), match(g_, r, NAME, n),
                  match(g_, r, NATIONALITY, x))
@@ -200,7 +209,7 @@ def films_director_optional_group(spark: SparkSession, data_dir: str) -> DataFra
 def films_release_window(spark: SparkSession, data_dir: str,
                          desde: str = "2025-01-01", hasta: str = "2025-06-30",
                          min_minutos: int = 90) -> DataFrame:
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     sol = bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t), (f, RELEASE, r), (f, DURATION, d),
               (f, IN_3D, b), (f, SHOWING, c))
     day = T.as_date(F.col("r"))
@@ -216,7 +225,7 @@ def films_release_window(spark: SparkSession, data_dir: str,
 
 
 def films_without_director(spark: SparkSession, data_dir: str) -> DataFrame:
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     titled = bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t))
     directed = g_.filter(F.col("p") == DIRECTOR.value).select(
         T.subject_term(F.col("s")).alias("f"))
@@ -226,7 +235,7 @@ def films_without_director(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def films_title_search(spark: SparkSession, data_dir: str, pattern: str = "^té",
                        ignore_case: bool = True) -> DataFrame:
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     # (?iu): case-insensitive matching that also folds non-ASCII letters.
     flags = "(?iu)" if ignore_case else ""
     sol = bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t)).filter(_txt(t).rlike(flags + pattern))
@@ -234,13 +243,13 @@ def films_title_search(spark: SparkSession, data_dir: str, pattern: str = "^té"
 
 
 def films_actor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    sol = bgp(graph(spark, data_dir), (f, TYPE, PELICULA), (f, ACTOR, a))
+    sol = bgp(statements(spark, data_dir), (f, TYPE, PELICULA), (f, ACTOR, a))
     return sol.groupBy(_txt(a).alias("actor")).agg(
         F.countDistinct(_iri(f)).alias("peliculas"))
 
 
 def films_distributor_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    sol = bgp(graph(spark, data_dir), (f, TYPE, PELICULA), (f, DISTRIBUTOR, x), (f, RELEASE, r))
+    sol = bgp(statements(spark, data_dir), (f, TYPE, PELICULA), (f, DISTRIBUTOR, x), (f, RELEASE, r))
     day = T.as_date(F.col("r"))
     return (sol.filter(day.isNotNull())
             .groupBy(_txt(x).alias("distribuidora"), F.date_format(day, "yyyy-MM").alias("mes"))
@@ -263,7 +272,7 @@ def films_catalogue_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All properties are gathered in one grouping pass over the film's triples.
     """
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     fl = films(g_).select(_iri(f).alias("s"))
     preds = [p.value for p, _ in WIDE_PROPERTIES.values()]
     props = g_.filter(F.col("p").isin(preds)).join(fl, "s", "left_semi")
@@ -278,7 +287,7 @@ def films_catalogue_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def films_director_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    g_ = graph(spark, data_dir)
+    g_ = statements(spark, data_dir)
     directed = bgp(g_, (f, TYPE, PELICULA), (f, DIRECTOR, r)).filter(T.is_iri(F.col("r")))
     pairs = directed.select(_iri(r).alias("director"), _iri(f).alias("pelicula")).distinct()
     counts = pairs.groupBy("director").agg(F.count(F.lit(1)).alias("peliculas"))
@@ -295,7 +304,7 @@ def films_director_genre_profile(spark: SparkSession, data_dir: str) -> DataFram
 def films_page(spark: SparkSession, data_dir: str, offset: int = 100,
                limit: int = 50) -> DataFrame:
     """Rows offset+1 .. offset+limit of the listing in a total order."""
-    rows = listing(graph(spark, data_dir))
+    rows = listing(statements(spark, data_dir))
     order = [F.col(c).asc_nulls_first() for c in
              ("titulo", "pelicula", "duracion", "distribuidora", "fechaEstreno")]
     head = rows.orderBy(*order).limit(offset + limit)  # top-k, no full sort

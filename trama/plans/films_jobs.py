@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trama.plans import films_catalogue as Q
 from trama.plans import graph_reports
-from trama.plans.ingest_jobs import films_3d_subgraph, ingest_rdfxml, merge_graphs
+from trama.plans.ingest_jobs import films_3d_subgraph, ingest_rdfxml, merge_graphs, write_graph
 from trama.session import fresh_work_dir
 from trama.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def films_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     dest = out_dir or fresh_work_dir(spark, "films_full_run")
     loaded = merge_graphs(read_table(spark, data_dir, "triples"), ingest_rdfxml(spark, data_dir)[0])
-    loaded.write.mode("overwrite").parquet(f"{dest}/graph/triples.parquet")
+    write_graph(loaded, f"{dest}/graph/triples.parquet")
     graph_dir = f"{dest}/graph"
     size = graph_reports.graph_size(spark, graph_dir).first()
     steps = [("triples", size["triples"])]

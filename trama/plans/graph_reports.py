@@ -9,10 +9,10 @@ from trama.functions import rdf_terms as T
 from trama.operators import graph_algorithms as algo
 from trama.operators.graph_patterns import bgp, describe
 from trama.plans.films_catalogue import (ACTOR, DIRECTOR, DISTRIBUTOR, DURATION, GENRE, IN_3D, PELICULA, RATING, RELEASE,
-                                         SHOWING, TITLE, TYPE, Var, graph, listing)
+                                         SHOWING, TITLE, TYPE, Var, decoded_listing, graph, listing, listing_solutions, statements)
 from trama.sources import rdf_text
 from trama.sources.tables import read_table, saved
-from trama.sources.results import EXACT_CSV
+from trama.sources.results import EXACT_CSV, EXACT_CSV_READ, read_results_xml, write_results_xml
 from trama.session import fresh_work_dir
 
 
@@ -103,7 +103,7 @@ def _cast(g: DataFrame) -> DataFrame:
 
 
 def films_costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    comp = algo.bipartite_components(_cast(graph(spark, data_dir)), "film", "actor")
+    comp = algo.bipartite_components(_cast(statements(spark, data_dir)), "film", "actor")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("tamano"))
     return comp.join(sizes, "component").select(
         "actor", F.col("component").alias("componente"), "tamano")
@@ -114,7 +114,7 @@ def films_costar_components_weighted(spark: SparkSession, data_dir: str, k: int
 
     Only actors of k films or more are paired, within each film.
     """
-    cast = saved(_cast(graph(spark, data_dir)).distinct(), "cast")
+    cast = saved(_cast(statements(spark, data_dir)).distinct(), "cast")
     busy = cast.join(cast.groupBy("actor").count().filter(F.col("count") >= k).select("actor"), "actor", "left_semi")
     pairs = busy.join(busy.select("film", F.col("actor").alias("otro")), "film").filter("actor < otro")
     links = pairs.groupBy("actor", "otro").count().filter(F.col("count") >= k)
@@ -172,7 +172,7 @@ def graph_export_turtle(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def graph_results_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the film listing as JSON lines and headed CSV; read JSON back."""
-    rows = listing(graph(spark, data_dir))
+    rows = listing(statements(spark, data_dir))
     dest = out_dir or fresh_work_dir(spark, "films_listing")
     rows.write.mode("overwrite").json(f"{dest}/json")
     rows.write.mode("overwrite").options(**EXACT_CSV).csv(f"{dest}/csv")
@@ -180,4 +180,16 @@ def graph_results_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def read_results_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**EXACT_CSV).csv(path)
+    return spark.read.schema(schema).options(**EXACT_CSV_READ).csv(path)
+
+
+#: What the variables of the listing's solutions are called in results for other tools.
+LISTING_NAMES = {"f": "pelicula", "t": "titulo", "d": "duracion", "x": "distribuidora", "r": "fechaEstreno"}
+
+
+def graph_results_xml(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the film listing's solutions in the standard XML format for query results, and read them back."""
+    dest = out_dir or fresh_work_dir(spark, "films_listing_xml")
+    write_results_xml(listing_solutions(statements(spark, data_dir)).withColumnsRenamed(LISTING_NAMES), dest)
+    found = read_results_xml(spark, dest, [*LISTING_NAMES.values()])
+    return decoded_listing(found.withColumnsRenamed({new: old for old, new in LISTING_NAMES.items()}))

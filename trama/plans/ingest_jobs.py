@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from trama.functions import rdf_terms as T
 from trama.functions.text import hashtags
-from trama.operators.graph_patterns import as_set
-from trama.plans.films_catalogue import graph, subgraph_3d
+from trama.operators.graph_patterns import GROUP, as_set, with_group
+from trama.plans.films_catalogue import statements, subgraph_3d
 from trama.plans.posts_reports import posts_clean
 from trama.session import fresh_work_dir
 from trama.sources import posts_csv, rdf_text, rdfxml
@@ -58,6 +58,11 @@ def graph_ingest_ntriples(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{dest}/triples")
 
 
+def write_graph(triples: DataFrame, path: str) -> None:
+    """Overwrite a stored graph, laid out so that a pattern reads the files of its predicates only."""
+    with_group(triples).hint("rebalance", GROUP).write.mode("overwrite").partitionBy(GROUP).parquet(path)
+
+
 def merge_graphs(store: DataFrame, *new: DataFrame) -> DataFrame:
     """Set union with canonical (lower-case) tags.
 
@@ -81,14 +86,14 @@ def graph_merge_store(spark: SparkSession, data_dir: str, store_dir: str | None
         current = read_table(spark, data_dir, "triples")
     merged = merge_graphs(current, ingest_rdfxml(spark, data_dir)[0],
                           ingest_ntriples(spark, data_dir)[0])
-    table.commit({"triples": merged})
-    return table.read("triples")
+    table.commit({"triples": merged}, write_graph)
+    return table.read("triples").select(*T.TRIPLE_COLUMNS)
 
 
 def films_3d_subgraph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type, title and distributor triples of 3D films, also written as Turtle."""
     dest = out_dir or fresh_work_dir(spark, "films_3d_subgraph")
-    built = subgraph_3d(graph(spark, data_dir))
+    built = subgraph_3d(statements(spark, data_dir))
     built.write.mode("overwrite").parquet(f"{dest}/triples")
     saved = spark.read.parquet(f"{dest}/triples")
     rdf_text.turtle_lines(saved).write.mode("overwrite").text(f"{dest}/turtle")

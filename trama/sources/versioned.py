@@ -9,6 +9,8 @@ Spark writes to, with DataFrame reads and writes only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +41,13 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.root}/v={v}/{part}")
 
-    def commit(self, parts: dict[str, DataFrame], version: int | None = None) -> int:
+    def commit(self, parts: dict[str, DataFrame],
+               write: Callable[[DataFrame, str], None] = lambda df, path: df.write.mode("overwrite").parquet(path)) -> int:
         """Write every part of a new version, then publish it."""
         current = self.version()
-        v = (0 if current is None else current + 1) if version is None else version
+        v = 0 if current is None else current + 1
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/v={v}/{name}")
+            write(df, f"{self.root}/v={v}/{name}")
         self.spark.createDataFrame([(v,)], "version long").coalesce(1) \
             .write.mode("append").parquet(f"{self.root}/_commits")
         return v
