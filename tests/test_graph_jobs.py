@@ -2,7 +2,8 @@
 
 from trama.functions import rdf_terms as T
 from trama.operators.posts_cleaning import clean_posts
-from trama.plans.ingest_jobs import graph_merge_store, posts_to_triples
+from trama.plans.ingest_jobs import graph_merge_store
+from trama.plans.table_graph import posts_to_triples
 from test_posts_rules import raw
 
 

@@ -1,5 +1,6 @@
 """Patterns, catalogue queries and exported results, with answers worked out by hand on a graph made up here."""
 
+import datetime as dt
 import re
 import xml.etree.ElementTree as ET
 from pathlib import Path
@@ -10,6 +11,7 @@ from trama.functions import rdf_terms as T
 from trama.operators.graph_patterns import IRI, Lit, Var, bgp, join, match, optional
 from trama.plans import films_catalogue as C
 from trama.plans import graph_reports, ingest_jobs
+from trama.plans import table_graph as G
 from trama.sources.results import EXACT_CSV_READ, read_results_xml, write_results_xml
 
 SCHEMA = "s string, p string, o string, o_kind string, o_type string, o_lang string"
@@ -165,3 +167,45 @@ def test_exports_equal_the_listing(spark, odd_dir, tmp_path):
     shown = graph_reports.graph_results_export(spark, odd_dir, str(tmp_path / "r"))
     back = spark.read.schema(shown.schema).options(**EXACT_CSV_READ).csv(str(tmp_path / "r/csv"))
     assert sorted(map(repr, back.collect())) == expected
+
+
+def test_credits_keep_every_titled_film(spark, tmp_path):
+    more = [about("d:1", C.LABEL, *lit("not the name")), about("d:2", C.LABEL, *lit("Only a label")), about(f"{FILM}1", C.DIRECTOR, *lit("d:1")),
+            about(f"{FILM}3", C.AWARD, *iri("_:a")), about(f"{FILM}3", C.AWARD, *iri("_:b")), about("_:a", C.LABEL, *lit("Oro")),
+            about("_:a", C.YEAR, *lit("2024", T.XSD_GYEAR)), about("_:b", C.YEAR, *lit("24", T.XSD_GYEAR))]
+    spark.createDataFrame(GRAPH + more, SCHEMA).write.parquet(str(tmp_path / "triples.parquet"))
+    none = (None,) * 5
+    assert sorted(ids(rows(C.films_credits(spark, str(tmp_path)))), key=repr) == sorted([
+        (1, "Brisa", "d:0", "Zoe", None, None, None), (1, "Brisa", "d:1", *none[1:]), (2, "Alba", "d:1", "Ana", "CO", None, None), (2, "Alba", "d:1", "Ana", "MX", None, None),
+        (3, " Alba", "d:2", "Only a label", None, "Oro", 2024), (3, " Alba", "d:2", "Only a label", None, None, None), (4, "Cielo", *none), (5, "Duna", *none)], key=repr)
+
+
+def test_numbers_compare_by_value(spark):
+    """Score and takings of each film, in different datatypes."""
+    figures = {1: (lit("8", T.XSD_INTEGER), lit("50", T.XSD_INTEGER)), 2: (lit("7.5", T.XSD_DECIMAL), lit("50.01", T.XSD_DECIMAL)), 3: (lit("7.1E0", T.XSD_DOUBLE), lit("9e1", T.XSD_DOUBLE)),
+               4: (lit("+07.10", T.XSD_DECIMAL), lit("090.0", T.XSD_DECIMAL)), 5: (lit("7", T.XSD_DECIMAL), lit("99", T.XSD_INTEGER)), 6: (lit("9"), lit("99", T.XSD_INTEGER)),
+               7: (lit("10", T.XSD_INTEGER), lit("INF", T.XSD_DOUBLE)), 8: (lit("1e1", T.XSD_DECIMAL), lit("99", T.XSD_INTEGER)), 9: (lit("10", T.XSD_INTEGER), lit("NaN", T.XSD_DOUBLE))}
+    g = spark.createDataFrame([x for n, (score, takings) in figures.items() for x in film(n, f"t{n}", None, SCORE=score, TAKINGS=takings)], SCHEMA)
+    found = [(r.puesto, int(r.pelicula.removeprefix(FILM)), r.calificacion, r.recaudacion) for r in C.box_office(g).collect()]
+    assert found[0] == (1, 7, 10.0, float("inf")) and sorted(found[1:3]) == [(2, 3, 7.1, 90.0), (2, 4, 7.1, 90.0)] and found[3:] == [(4, 2, 7.5, 50.01)]
+    # A difference that doubles don't hold counts between exact numbers, in comparisons and in order.
+    big, more = "9007199254740992", "9007199254740993"
+    terms = spark.createDataFrame([(more, "integer"), (big + ".0", "decimal"), ("5E0", "double"), ("x", "integer")], "v string, k string").select(
+        T.term(C.F.col("v"), C.F.lit("literal"), C.F.concat(C.F.lit(T.XSD), "k"), C.F.lit("")).alias("t"))
+    compared = terms.select("t.value", T.compared(C.F.col("t"), T.number(big)).alias("c")).collect()
+    assert {r.value: r.c for r in compared} == {more: 1, big + ".0": 0, "5E0": -1, "x": None}
+    assert [r.t.value for r in terms.orderBy(*T.in_order(C.F.col("t"))).collect()] == ["5E0", big + ".0", more, "x"]
+
+
+def test_tables_become_a_graph_by_their_mapping(spark, tmp_path):
+    orders = "o_orderkey long, o_custkey long, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz, o_orderpriority string"
+    day = dt.datetime(2024, 1, 10, 20, 30)
+    data = [(7, 3, " O ", 1200.5, day, None), (7, 3, " O ", 1200.5, day, None), (8, None, "", 300.0, day.replace(microsecond=120000), "x"), (9, 1, None, -0.0, day.replace(second=10), None),
+            (10, 1, None, float("nan"), None, None), (11, 1, None, 0.1 + 0.2, None, None), (12, 1, None, 123456789.01, None, None)]
+    found = {(r.s.removeprefix(G.TABLES), r.p.removeprefix(G.TABLES).removeprefix(T.RDF_TYPE), r.o.removeprefix(G.TABLES), r.o_type.removeprefix(T.XSD))
+             for r in G.table_triples(spark.createDataFrame(data, orders), G.SALES["orders"]).collect()}
+    of = {n: {x[1:] for x in found if x[0] == f"orders/{n}"} for n in range(7, 13)}
+    assert of[7] == {("", "orders", ""), ("o_custkey", "customer/3", ""), ("o_orderstatus", " O ", "string"), ("o_totalprice", "1200.5", "decimal"), ("o_orderdate", "2024-01-10T20:30:00", "dateTime")}
+    assert of[8] == {("", "orders", ""), ("o_orderstatus", "", "string"), ("o_totalprice", "300.0", "decimal"), ("o_orderdate", "2024-01-10T20:30:00.12", "dateTime"), ("o_orderpriority", "x", "string")}
+    assert ("o_totalprice", "0.0", "decimal") in of[9] and ("o_orderdate", "2024-01-10T20:30:10", "dateTime") in of[9]
+    assert len(of[10]) == 2 and ("o_totalprice", "0.30000000000000004", "decimal") in of[11] and ("o_totalprice", "123456789.01", "decimal") in of[12]

@@ -24,6 +24,9 @@ RDF_TYPE = RDF + "type"
 RDF_LANGSTRING = RDF + "langString"
 XSD_STRING = XSD + "string"
 XSD_INTEGER = XSD + "integer"
+XSD_DECIMAL = XSD + "decimal"
+XSD_DOUBLE = XSD + "double"
+XSD_FLOAT = XSD + "float"
 XSD_BOOLEAN = XSD + "boolean"
 XSD_DATE = XSD + "date"
 XSD_GYEAR = XSD + "gYear"
@@ -32,6 +35,8 @@ XSD_DATETIME = XSD + "dateTime"
 TRIPLE_COLUMNS = ["s", "p", "o", "o_kind", "o_type", "o_lang"]
 
 INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+DECIMAL_SHAPE = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+DOUBLE_SHAPE = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?INF|NaN)\z"
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 GYEAR_SHAPE = r"^[0-9]{4}\z"
 
@@ -85,6 +90,48 @@ def as_integer(t: Column) -> Column:
     return F.when(ok, v.try_cast("long"))
 
 
+def as_decimal(t: Column) -> Column:
+    """The exact value of an integer or decimal, to ten places; NULL for other terms."""
+    v, dtype = t.getField("value"), t.getField("dtype")
+    ok = ((dtype == XSD_INTEGER) & valid_integer(v)) | ((dtype == XSD_DECIMAL) & v.rlike(DECIMAL_SHAPE))
+    return F.when(is_literal(t) & ok, v.try_cast("decimal(38,10)"))
+
+
+def as_double(t: Column) -> Column:
+    """The value of a number of any type as a double; NULL for other terms."""
+    v, dtype = t.getField("value"), t.getField("dtype")
+    ok = (((dtype == XSD_INTEGER) & valid_integer(v)) | ((dtype == XSD_DECIMAL) & v.rlike(DECIMAL_SHAPE))
+          | (dtype.isin(XSD_DOUBLE, XSD_FLOAT) & v.rlike(DOUBLE_SHAPE)))
+    return F.when(is_literal(t) & ok, v.try_cast("double"))
+
+
+def number(text: str, dtype: str = XSD_DECIMAL) -> Column:
+    """A constant to compare numbers with."""
+    return term(F.lit(text), F.lit("literal"), F.lit(dtype), F.lit(""))
+
+
+def compared(a: Column, b: Column) -> Column:
+    """-1, 0 or 1 as number a is less than, equal to or greater than b, whatever their types; NULL if either is none.
+
+    Integers and decimals are compared exactly, a double with others as doubles.
+    """
+    def sign(x: Column, y: Column) -> Column:
+        return F.when(x < y, -1).when(x > y, 1).when(x == y, 0)
+
+    return F.coalesce(sign(as_decimal(a), as_decimal(b)), F.when(~F.isnan(as_double(a)) & ~F.isnan(as_double(b)), sign(as_double(a), as_double(b))))
+
+
+def in_order(t: Column, ascending: bool = True) -> list[Column]:
+    """Sort keys that put numbers of all types in order of value, other terms last."""
+    return [c.asc_nulls_last() if ascending else c.desc_nulls_last() for c in (as_double(t), as_decimal(t))]
+
+
+def as_year(t: Column) -> Column:
+    """An xsd:gYear of four digits as an integer."""
+    v = t.getField("value")
+    return F.when((t.getField("dtype") == XSD_GYEAR) & is_literal(t) & v.rlike(GYEAR_SHAPE), v.try_cast("int"))
+
+
 def as_boolean(t: Column) -> Column:
     """xsd:boolean value; only 'true', '1', 'false' and '0' are valid."""
     v = t.getField("value")

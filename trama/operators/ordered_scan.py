@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trama.sources.tables import saved
+
 
 def time_bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("long")
@@ -103,3 +105,17 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, name: str = "
     number = (F.col("_prior") + F.col("_first_flag") + F.col("_inner_cum")).cast("long")
     helper = [c for c in joined.columns if c.startswith("_")]
     return joined.withColumn(name, number).drop(*helper)
+
+
+def with_place(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater value; equal values share a place.
+
+    Values are counted and dealt out in ranges, so no task holds more than one
+    range of them; the ranges' totals are as few as shuffle partitions.
+    """
+    counts = saved(df.groupBy(value).count().repartitionByRange(F.col(value).desc()).withColumn("_range", F.spark_partition_id()), "values")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("_range").agg(F.sum("count").alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_more"))
+    within = Window.partitionBy("_range").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.withColumn("_above", F.coalesce(F.sum("count").over(within), F.lit(0))).join(F.broadcast(ranges), "_range")
+    return df.join(places.select(value, (F.col("_above") + F.col("_more") + 1).alias(name)), value)

@@ -15,6 +15,7 @@ from trama.functions import rdf_terms as T
 from trama.operators.graph_patterns import (IRI, Lit, Var, aggregate_or_default,
                                             as_set, bgp, construct, exists, join,
                                             match, optional, union)
+from trama.operators.ordered_scan import with_place
 from trama.sources.tables import read_table
 
 PELICULA = IRI(T.CINE + "Pelicula")
@@ -32,9 +33,13 @@ LABEL = IRI(T.RDFS + "label")
 NAME = IRI(T.SCHEMA + "name")
 NATIONALITY = IRI(T.SCHEMA + "nationality")
 ACTOR = IRI(T.SCHEMA + "actor")
+AWARD = IRI(T.CINE + "premio")
+YEAR = IRI(T.CINE + "anio")
+SCORE = IRI(T.CINE + "calificacion")
+TAKINGS = IRI(T.CINE + "recaudacion")
 TYPE = IRI(T.RDF_TYPE)
 
-f, t, d, r, g, l, e, b, c, n, x, a = (Var(v) for v in "ftdrglebcnxa")
+f, t, d, r, g, l, e, b, c, n, x, a, y = (Var(v) for v in "ftdrglebcnxay")
 
 
 def graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +211,29 @@ def films_director_optional_group(spark: SparkSession, data_dir: str) -> DataFra
                       _txt(n).alias("nombreDirector"), _txt(x).alias("nacionalidad"))
 
 
+def films_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every titled film with what is known of its directors and awards; nothing that is missing loses a film."""
+    g_ = statements(spark, data_dir)
+    names = match(g_, r, NAME, n)
+    labels = match(g_, r, LABEL, n).join(names.select("r"), "r", "left_anti")
+    directors = optional(optional(match(g_, f, DIRECTOR, r), union(names, labels)), match(g_, r, NATIONALITY, x))
+    awards = optional(optional(match(g_, f, AWARD, a), match(g_, a, LABEL, l)), match(g_, a, YEAR, y))
+    sol = optional(optional(bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t)), directors), awards)
+    return sol.select(_iri(f).alias("pelicula"), _txt(t).alias("titulo"), _iri(r).alias("director"), _txt(n).alias("nombreDirector"),
+                      _txt(x).alias("nacionalidad"), _txt(l).alias("premio"), T.as_year(F.col("y")).alias("anio"))
+
+
+def box_office(g_: DataFrame, score: str = "7.0", takings: str = "50.0") -> DataFrame:
+    """Titled films whose score and takings are higher than given, best-selling first, with their place.
+
+    Numbers count by value, whichever datatype they were stored with.
+    """
+    sol = bgp(g_, (f, TYPE, PELICULA), (f, TITLE, t), (f, SCORE, c), (f, TAKINGS, x))
+    sol = sol.filter((T.compared(F.col("c"), T.number(score)) > 0) & (T.compared(F.col("x"), T.number(takings)) > 0))
+    rows = sol.select(_iri(f).alias("pelicula"), _txt(t).alias("titulo"), T.as_double(F.col("c")).alias("calificacion"), T.as_double(F.col("x")).alias("recaudacion"))
+    return with_place(rows, "recaudacion", "puesto").select("puesto", *rows.columns).orderBy("puesto")
+
+
 def films_release_window(spark: SparkSession, data_dir: str,
                          desde: str = "2025-01-01", hasta: str = "2025-06-30",
                          min_minutos: int = 90) -> DataFrame:

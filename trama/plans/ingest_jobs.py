@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trama.functions import rdf_terms as T
-from trama.functions.text import hashtags
 from trama.operators.graph_patterns import GROUP, as_set, with_group
 from trama.plans.films_catalogue import statements, subgraph_3d
-from trama.plans.posts_reports import posts_clean
 from trama.session import fresh_work_dir
 from trama.sources import posts_csv, rdf_text, rdfxml
 from trama.sources.results import write_report
@@ -99,49 +97,3 @@ def films_3d_subgraph(spark: SparkSession, data_dir: str, out_dir: str | None =
     rdf_text.turtle_lines(saved).write.mode("overwrite").text(f"{dest}/turtle")
     write_report(spark, dest, triples=saved.count())
     return saved
-
-
-# Namespace of the post graph and the characters an IRI keeps unescaped.
-SOCIAL = "http://example.org/social#"
-POST_BASE = "http://example.org/post/"
-USER_BASE = "http://example.org/user/"
-
-
-def iri_segment(c):
-    """Percent-encode every UTF-8 byte outside A-Z a-z 0-9 - . _ ~ (upper hex)."""
-    enc = F.url_encode(c)
-    enc = F.replace(enc, F.lit("+"), F.lit("%20"))
-    enc = F.replace(enc, F.lit("*"), F.lit("%2A"))
-    return F.replace(enc, F.lit("%7E"), F.lit("~"))
-
-
-def posts_to_triples(clean: DataFrame) -> DataFrame:
-    """RDF statements for each clean post: author, measures, labels, hashtags."""
-    s = F.concat(F.lit(POST_BASE), iri_segment(F.col("tweet_id")))
-    author = F.concat(F.lit(USER_BASE), iri_segment(F.col("usuario_id")))
-
-    def st(p: str, o, kind: str, dtype: str = ""):
-        return F.struct(s.alias("s"), F.lit(SOCIAL + p if p else T.RDF_TYPE).alias("p"),
-                        o.cast("string").alias("o"), F.lit(kind).alias("o_kind"),
-                        F.lit(dtype).alias("o_type"), F.lit("").alias("o_lang"))
-
-    stamp = F.date_format("fecha_ts", "yyyy-MM-dd'T'HH:mm:ss")
-    rows = F.array(
-        st("", F.lit(SOCIAL + "Publicacion"), "iri"),
-        st("autor", author, "iri"),
-        st("texto", F.col("texto"), "literal", T.XSD_STRING),
-        st("likes", F.col("likes"), "literal", T.XSD_INTEGER),
-        st("retweets", F.col("retweets"), "literal", T.XSD_INTEGER),
-        st("fecha", stamp, "literal", T.XSD_DATETIME),
-        st("pais", F.col("pais"), "literal", T.XSD_STRING),
-        st("sentimiento", F.col("sentimiento"), "literal", T.XSD_STRING))
-    facts = clean.select(F.inline(rows)).filter(F.col("o").isNotNull())
-    tags = clean.select(s.alias("s"), F.explode(F.array_distinct(hashtags(F.col("texto")))).alias("o"))
-    tag_facts = tags.select("s", F.lit(SOCIAL + "hashtag").alias("p"), "o",
-                            F.lit("literal").alias("o_kind"), F.lit(T.XSD_STRING).alias("o_type"),
-                            F.lit("").alias("o_lang"))
-    return facts.unionByName(tag_facts).distinct()
-
-
-def graph_from_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts_to_triples(posts_clean(spark, data_dir))
