@@ -296,3 +296,14 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
         scores = sorted((-sum(a * b for a, b in zip(usable[q], v)), k) for k, v in usable.items() if k != q)[:7]
         expected += [(q, n + 1, k, -s) for n, (s, k) in enumerate(scores)]
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_buckets_out_of_reach_get_no_queries(spark):
+    """Lengths fall from bucket to bucket; a query that needs longer vectors than a bucket holds isn't sent there."""
+    vectors = spark.createDataFrame([(b, 10.0 / b) for b in (1, 2, 5, 10) for _ in range(3)], "bucket int, length double")
+    queries = spark.createDataFrame([(1, 2.0, 10), (2, 2.0, 4), (3, 1.0, 11), (4, 1.0, None), (5, 0.0, 0)], "vec_id long, length double, beat long")
+    asked = norm_buckets.reachable(queries, vectors, 2)
+    found = {}
+    for r in asked.collect():
+        found.setdefault(r.vec_id, set()).add(r.bucket)
+    assert found == {1: {1, 2}, 2: {1, 2, 5}, 4: {1, 2, 5, 10}, 5: {1, 2, 5, 10}}

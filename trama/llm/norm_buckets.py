@@ -2,9 +2,11 @@
 
 A first look at the longest vectors gives each query a score to beat. That
 score, over the lengths of the query and of a bucket's longest vector, is the
-least cosine that can matter there. Above one, the bucket is skipped; if high,
-only vectors that agree with the query in its largest coordinate are
-multiplied; if low, all that are long enough are.
+least cosine that can matter there. Above one, the query isn't sent to the
+bucket; if high, only vectors that agree with the query in its largest
+coordinate are multiplied; if low, all that are long enough are. Queries that
+need vectors of about the same length form a group, and a bucket goes only to
+groups that may find something in it.
 """
 
 from __future__ import annotations
@@ -80,6 +82,15 @@ def search(k: int):
     return run
 
 
+def reachable(queries: DataFrame, vectors: DataFrame, groups: int) -> DataFrame:
+    """A row for each query and bucket whose longest vector may give a product as high as the query's score to beat."""
+    needed = F.when((F.col("beat") > 0) & (F.col("length") > 0), F.col("beat") * (1 - 1e-9) / F.col("length")).otherwise(0.0)
+    grouped = (queries.withColumn("needed", needed).repartitionByRange(groups, "needed", "vec_id").withColumn("group", F.spark_partition_id()))
+    # One row for each bucket of thousands of vectors.
+    longest = vectors.groupBy("bucket").agg(F.max("length").alias("longest"))
+    return grouped.join(F.broadcast(longest), F.col("longest") >= F.col("needed")).drop("longest", "needed")
+
+
 def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """Return query_id, rank (from 1), vec_id and score: each query's k highest inner products.
 
@@ -102,22 +113,20 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                      .withColumn("bucket", F.spark_partition_id()), "norm-buckets")
     queries = stored(prepared(queries), "queries")
     groups = max(1, -(-queries.count() // GROUP))
-    queries = queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(groups)))
-    every_group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
 
-    def compared(asked: DataFrame, candidates: DataFrame) -> DataFrame:
-        return (asked.groupBy("bucket", "group")
-                .cogroup(candidates.withColumn("group", every_group).groupBy("bucket", "group"))
+    def compared(asked: DataFrame) -> DataFrame:
+        """asked: queries with their group, and a row for each bucket that they look into."""
+        wanted = asked.select(F.col("bucket").alias("bucket"), F.col("group").alias("group")).distinct()
+        return (asked.groupBy("bucket", "group").cogroup(vectors.join(wanted, "bucket").groupBy("bucket", "group"))
                 .applyInArrow(search(k), FOUND))
 
-    first = stored(compared(queries.withColumn("beat", F.lit(None).cast("long")).withColumn("bucket", F.lit(0)),
-                            vectors.where("bucket = 0")), "first-look")
+    look = queries.withColumns({"beat": F.lit(None).cast("long"), "bucket": F.lit(0), "group": F.pmod(F.hash("vec_id"), F.lit(groups))})
+    first = stored(compared(look), "first-look")
     beat = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("beat")).where(F.col("n") == k)
     asked = queries.join(beat.select(F.col("query_id").alias("vec_id"), "beat"), "vec_id", "left")
     found = first
     if buckets > 1:
-        others = F.explode(F.sequence(F.lit(1), F.lit(buckets - 1)))
-        found = first.union(compared(asked.withColumn("bucket", others), vectors.where("bucket > 0")))
+        found = first.union(compared(stored(reachable(asked, vectors.where("bucket > 0"), groups), "asked")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +70,13 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced by pseudonyms of the same format."""
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms of the same format.
+
+    PSEUDONYM_KEY holds the secret key. Without it a run draws its own, and its
+    pseudonyms can't be linked with those of other runs.
+    """
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"),
-                                   os.environ.get("PSEUDONYM_KEY", "change this key"))
+                                   os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
