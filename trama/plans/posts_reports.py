@@ -22,7 +22,7 @@ from trama.operators.posts_cleaning import (CLEAN_COLUMNS, RAW_COLUMNS,
                                             rank_deliveries)
 from trama.operators.posts_features import VIRAL_TIERS, BASE_TIER, enrich_posts
 from trama.session import fresh_work_dir
-from trama.sources.tables import read_table, use_utc
+from trama.sources.tables import read_table, saved, use_utc
 
 
 # ---------------------------------------------------------------- base tables
@@ -340,8 +340,8 @@ def posts_user_top_posts(spark: SparkSession, data_dir: str, k: int = 3,
 
 def posts_user_post_gaps(spark: SparkSession, data_dir: str,
         enriched: DataFrame | None = None) -> DataFrame:
-    timed = _enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull()).select(
-        "tweet_id", "usuario_id", "fecha_ts", "likes")
+    timed = saved(_enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull()).select(
+        "tweet_id", "usuario_id", "fecha_ts", "likes"), "timed-posts")
     scanned = running_scan(timed, "usuario_id", "fecha_ts", ["tweet_id"],
                            sums={"likes_acumulados": F.col("likes").cast("long")},
                            position="numero", previous="anterior")
@@ -353,8 +353,8 @@ def posts_user_post_gaps(spark: SparkSession, data_dir: str,
 
 def posts_user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800,
         enriched: DataFrame | None = None) -> DataFrame:
-    timed = _enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull()).select(
-        "usuario_id", "fecha_ts", "likes")
+    timed = saved(_enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull()).select(
+        "usuario_id", "fecha_ts", "likes"), "timed-posts")
     numbered = sessionize(timed, "usuario_id", "fecha_ts", gap_seconds, name="_session")
     return numbered.groupBy("usuario_id", "_session").agg(
         F.min("fecha_ts").alias("inicio"), F.max("fecha_ts").alias("fin"),
@@ -364,9 +364,9 @@ def posts_user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1
 
 def posts_daily_country_rolling(spark: SparkSession, data_dir: str, days: int = 7,
         enriched: DataFrame | None = None) -> DataFrame:
-    daily = (_enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull())
-             .groupBy("pais", F.to_date("fecha_ts").alias("dia"))
-             .agg(F.count(F.lit(1)).alias("n")))
+    daily = saved(_enriched(spark, data_dir, enriched).filter(F.col("fecha_ts").isNotNull())
+                  .groupBy("pais", F.to_date("fecha_ts").alias("dia"))
+                  .agg(F.count(F.lit(1)).alias("n")), "daily-posts")
     spans = daily.groupBy("pais").agg(F.min("dia").alias("a"), F.max("dia").alias("b"))
     calendar = spans.select("pais", F.explode(F.sequence("a", "b")).alias("dia"))
     # NULL pais is a group of its own, so the join matches it null-safely.
