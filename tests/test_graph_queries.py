@@ -209,3 +209,16 @@ def test_tables_become_a_graph_by_their_mapping(spark, tmp_path):
     assert of[8] == {("", "orders", ""), ("o_orderstatus", "", "string"), ("o_totalprice", "300.0", "decimal"), ("o_orderdate", "2024-01-10T20:30:00.12", "dateTime"), ("o_orderpriority", "x", "string")}
     assert ("o_totalprice", "0.0", "decimal") in of[9] and ("o_orderdate", "2024-01-10T20:30:10", "dateTime") in of[9]
     assert len(of[10]) == 2 and ("o_totalprice", "0.30000000000000004", "decimal") in of[11] and ("o_totalprice", "123456789.01", "decimal") in of[12]
+
+
+def test_mended_literals(spark, tmp_path):
+    given = {"integer": {"+007": "7", " -0 ": "0", "-012\n": "-12", "9" * 40: "9" * 40, "120 min": None, "": None}, "boolean": {"TRUE": "true", "0": "false", "yes": None},
+             "date": {"2024-02-29\t": "2024-02-29", "2023-02-29": None, "07/05/2026": None}, "gYear": {" 2024": "2024", "24": None}, "string": {" 7 ": " 7 "}}
+    triples = [(f"s:{text}", "p", text, "literal", T.XSD + kind, "") for kind, texts in given.items() for text in texts] + [("s:i", "p", "x", "iri", "", "")]
+    spark.createDataFrame(triples, SCHEMA).write.parquet(str(tmp_path / "triples.parquet"))
+    found = graph_reports.graph_mend_literals(spark, str(tmp_path), str(tmp_path / "once"))
+    assert {r.s[2:]: r.o for r in found.collect()} == {k: v for texts in given.values() for k, v in texts.items() if v is not None} | {"i": "x"}
+    assert spark.read.parquet(str(tmp_path / "once/apartados")).count() == 6
+    again = graph_reports.graph_mend_literals(spark, str(tmp_path / "once"), str(tmp_path / "twice"))
+    assert sorted(again.collect()) == sorted(found.collect()) and spark.read.parquet(str(tmp_path / "twice/apartados")).count() == 0
+    assert graph_reports.graph_ill_typed_literals(spark, str(tmp_path / "once")).count() == 0

@@ -1,9 +1,12 @@
 """RDF/XML, N-Triples and Turtle on documents and lines written here (made up for the tests)."""
 
+import csv
+import io
+
 import pytest
 
 from trama.functions import rdf_terms as T
-from trama.sources import rdf_text
+from trama.sources import posts_csv, rdf_text
 from trama.sources.rdfxml import RejectedDocument, parse_document, parse_rdfxml
 from trama.sources.posts_csv import parse_post_lines
 
@@ -173,3 +176,32 @@ def test_rdfxml_statements_with_an_id_and_attributes_beside_a_resource():
 
 def test_rdfxml_nested_deeper_than_calls_may_be():
     assert len(described("<e:A><e:p>" * 5000 + "<e:A/>" + "</e:p></e:A>" * 5000)) == 10001
+
+
+def test_xml_literals_keep_prefixes_and_may_be_deep():
+    given = '<r:Description r:about="a:1"><e:p r:parseType="Literal">x <e:b q="1" e:z="2">c<d/>&amp;</e:b> y</e:p></r:Description>'
+    assert described(given) == {("a:1", "http://e/p", 'x <e:b xmlns:e="http://e/" q="1" e:z="2">c<d></d>&amp;</e:b> y')}
+    deep = "<b>" * 5000 + "</b>" * 5000
+    assert described(f'<r:Description r:about="a:1"><e:p r:parseType="Literal">{deep}</e:p></r:Description>') == {("a:1", "http://e/p", deep)}
+
+
+def test_lines_may_end_in_two_characters(spark):
+    """A file with CR LF line ends gives what its copy with LF gives. The rows are made up."""
+    out = io.StringIO(newline="")
+    write = csv.writer(out)  # ends lines in CR LF
+    write.writerow(posts_csv.FIELDS)
+    write.writerow(["t1", "u1", 'a "b", c', "2024-01-07 20:53:45", 1, 2, 3, "es", "CO", "Web", "neutro", "False", 0, 4])
+    write.writerow(["t2", "u1", "5'6\" tall", "2024-01-07 20:53:45", 1, 2, 3, "es", "CO", "Web", "neutro", "False", 0, 40])
+    bare = ["t3", "u1", "5'6\" tall", *["1"] * 11]  # a quote inside a bare field
+    text = out.getvalue() + ",".join(bare) + "\r\n"
+    found = []
+    for content in (text, text.replace("\r\n", "\n")):
+        lines = spark.createDataFrame([("f", k + 1, x) for k, x in enumerate(content.split("\n")[:-1])], "archivo string, linea long, contenido string")
+        records, quarantine = posts_csv.parse_post_lines(lines)
+        assert quarantine.count() == 0
+        found.append(sorted(tuple(r)[2:] for r in records.collect()))
+    assert found[0] == found[1] and [(r[0], r[2], r[-1]) for r in found[0]] == [("t1", 'a "b", c', 4), ("t2", "5'6\" tall", 40), ("t3", "5'6\" tall", 1)]
+    nt = ['<s:1> <p:1> "a" .', "# note", "", "<s:1> <p:1> <o:1> . "]
+    plain, ended = (spark.createDataFrame([("f", k, x + end) for k, x in enumerate(nt)], "archivo string, linea long, contenido string") for end in ("", "\r"))
+    (a, bad_a), (b, bad_b) = rdf_text.parse_ntriples(plain), rdf_text.parse_ntriples(ended)
+    assert sorted(a.collect()) == sorted(b.collect()) and a.count() == 2 and bad_a.count() == bad_b.count() == 0

@@ -9,6 +9,7 @@ from trama.functions import rdf_terms as T
 from trama.plans import graph_files, graph_reports, posts_reports, posts_timelines
 from trama.plans.films_catalogue import graph
 from trama.sources.rdf_text import parse_ntriples
+from test_posts_rules import raw
 
 
 def rows(df):
@@ -79,3 +80,12 @@ def test_folders_of_files(spark, scratch):
     for load in (graph_files.load_post_files, graph_files.load_graph_files):
         with pytest.raises(Exception, match="PATH_NOT_FOUND"):
             load(spark, f"{scratch}/missing")
+
+
+def test_trending_hashtags(spark, tmp_path):
+    """Uses of two tags by day and author, made up: a busy author counts once a day."""
+    uses = [("#a", 1, "u1"), ("#a", 1, "u1"), ("#a", 1, "u2"), ("#b", 1, "u1"), ("#a", 3, "u1"), ("#A", 9, "u3"), ("#b", 9, "u4")]
+    rows = [dict(tweet_id=f"t{k}", usuario_id=u, texto=f"x {tag} y", fecha_publicacion=f"2024-01-{day:02} 10:00:00") for k, (tag, day, u) in enumerate(uses)]
+    raw(spark, rows).write.parquet(str(tmp_path / "posts_raw.parquet"))
+    found = [(r.dia.day, *r[1:]) for r in posts_timelines.posts_hashtag_trends(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [(1, 1, "#a", 2, 0, 14), (1, 2, "#b", 1, 0, 7), (3, 1, "#a", 1, 2, 5), (9, 1, "#b", 1, 0, 7), (9, 2, "#a", 1, 1, 6)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trama.functions import rdf_terms as T
@@ -45,6 +45,27 @@ def graph_ill_typed_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.filter(bad).select("s", "p", "o", "o_type").distinct()
 
 
+def mended(value: Column, dtype: Column) -> Column:
+    """The canonical text of an integer, boolean, date or year; NULL if the text is none. Others stay as they are."""
+    text = F.regexp_replace(value, r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
+    digits = F.regexp_replace(text, r"^[+-]?0*(?=[0-9])", "")
+    whole = F.when(T.valid_integer(text), F.concat(F.when(text.startswith("-") & (digits != "0"), "-").otherwise(""), digits))
+    truth = F.when(F.lower(text).isin("true", "1"), "true").when(F.lower(text).isin("false", "0"), "false")
+    return (F.when(dtype == T.XSD_INTEGER, whole).when(dtype == T.XSD_BOOLEAN, truth)
+            .when(dtype == T.XSD_DATE, F.when(T.parse_date_text(text).isNotNull(), text))
+            .when(dtype == T.XSD_GYEAR, F.when(text.rlike(T.GYEAR_SHAPE), text)).otherwise(value))
+
+
+def graph_mend_literals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the graph with canonical numbers, booleans and dates; what can't be mended safely goes to ``apartados`` as stored."""
+    dest = out_dir or fresh_work_dir(spark, "graph_mended")
+    value = F.when(F.col("o_kind") == "literal", mended(F.col("o"), F.col("o_type"))).otherwise(F.col("o"))
+    g = graph(spark, data_dir).withColumn("_o", value)
+    g.filter("_o is null").drop("_o").write.mode("overwrite").parquet(f"{dest}/apartados")
+    g.filter("_o is not null").withColumn("o", F.col("_o")).select(*T.TRIPLE_COLUMNS).distinct().write.mode("overwrite").parquet(f"{dest}/triples.parquet")
+    return spark.read.parquet(f"{dest}/triples.parquet")
+
+
 def graph_describe(spark: SparkSession, data_dir: str,
                    distribuidora: str = "Cinetrópico Films") -> DataFrame:
     g = graph(spark, data_dir)

@@ -1,4 +1,4 @@
-"""How posts and authors develop over time: versions of re-delivered posts, sessions by country, returning authors."""
+"""How posts, authors and hashtags develop over time: versions of re-delivered posts, sessions by country, returning authors, trends."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trama.functions.timeparse import period_label
 from trama.operators.ordered_scan import sessionize
 from trama.operators.posts_cleaning import CLEAN_COLUMNS, delivery_order, normalize, passes_row_checks
-from trama.plans.posts_reports import posts_clean, raw_posts
+from trama.plans.posts_reports import hashtag_occurrences, posts_clean, raw_posts
 from trama.sources.tables import saved
 
 
@@ -49,3 +49,20 @@ def posts_author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     label = period_label(F.floor(F.col("alta") / 12).cast("int"), F.col("alta") % 12 + 1)
     return joined.groupBy("alta", (F.col("m") - F.col("alta")).alias("meses_despues")).agg(
         F.count("*").alias("autores")).select(label.alias("cohorte"), "meses_despues", "autores")
+
+
+def posts_hashtag_trends(spark: SparkSession, data_dir: str, k: int = 10, days: int = 7) -> DataFrame:
+    """The k hashtags of each day that most authors use beyond their mean over the days before.
+
+    Authors count once a day, so a busy account doesn't make a trend.
+    """
+    timed = posts_clean(spark, data_dir).filter("fecha_ts is not null")
+    daily = (hashtag_occurrences(timed, F.to_date("fecha_ts").alias("dia"), "usuario_id").distinct()
+             .groupBy("dia", "hashtag").agg(F.count("*").alias("autores")))
+    # One row per hashtag and day: bounded by the calendar, not by posts.
+    before = Window.partitionBy("hashtag").orderBy(F.unix_date("dia")).rangeBetween(-days, -1)
+    scored = daily.withColumn("autores_previos", F.coalesce(F.sum("autores").over(before), F.lit(0)))
+    scored = scored.withColumn("puntos", days * F.col("autores") - F.col("autores_previos")).filter("puntos > 0")
+    best = Window.partitionBy("dia").orderBy(F.desc("puntos"), "hashtag")
+    return scored.withColumn("puesto", F.row_number().over(best)).filter(F.col("puesto") <= k).select(
+        "dia", "puesto", "hashtag", "autores", "autores_previos", "puntos")

@@ -36,7 +36,19 @@ class RejectedDocument(ValueError):
     """The document is not RDF/XML."""
 
 
-class _NoDtd(ET.TreeBuilder):
+class _Builder(ET.TreeBuilder):
+    """Notes the prefix of each namespace, and rejects DTDs."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.prefixes: dict[str, str] = {}
+
+    def start_ns(self, prefix: str, uri: str) -> None:
+        if uri not in self.prefixes:
+            while prefix in self.prefixes.values():  # elsewhere it stands for another namespace
+                prefix += "_"
+            self.prefixes[uri] = prefix
+
     def doctype(self, name, pubid, system):
         raise RejectedDocument("declares a DTD")
 
@@ -72,22 +84,32 @@ def _name(tag: str) -> str:
     return tag[1:].replace("}", "", 1)
 
 
-def _markup(el: ET.Element) -> str:
-    """The content of an element as canonical XML, with prefixes of its own."""
+def _markup(el: ET.Element, prefixes: dict[str, str]) -> str:
+    """The content of an element as canonical XML; elements are written one by one, however deep they lie."""
     out = [escape(el.text or "")]
     for child in el:
-        tail, child.tail = child.tail, None
-        try:
-            out += ET.canonicalize(ET.tostring(child, "unicode")), escape(tail or "")
-        except RecursionError as err:
-            raise RejectedDocument("XML literal nested too deeply") from err
+        to = ET.C14NWriterTarget(out.append)
+        for namespace, prefix in prefixes.items():
+            to.start_ns(prefix, namespace)
+        todo: list[ET.Element | tuple[str, str | None]] = [child]
+        while todo:
+            x = todo.pop()
+            if isinstance(x, tuple):  # an element's name, when all it holds is written
+                to.end(x[0])
+                to.data(x[1] or "")
+                continue
+            to.start(x.tag, dict(x.attrib))
+            to.data(x.text or "")
+            todo += (x.tag, x.tail if x is not child else None), *reversed(x)
+        out.append(escape(child.tail or ""))
     return "".join(out)
 
 
 class _Document:
     """Walks a document's elements by a list of those still to read, so nesting may be of any depth."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, prefixes: dict[str, str]):
+        self.prefixes = prefixes
         self.scope = hashlib.sha256(path.encode()).hexdigest()[:16]
         self.blanks = 0
         self.out: list[tuple] = []
@@ -148,7 +170,7 @@ class _Document:
                 self.link(cell, T.RDF + "rest", rest)
             return self.link(s, p, cells[0])
         if kind is not None:
-            return self.literal(s, p, _markup(el), dtype=T.RDF + "XMLLiteral")
+            return self.literal(s, p, _markup(el, self.prefixes), dtype=T.RDF + "XMLLiteral")
         if len(el):
             if len(el) > 1 or (el.text or "").strip() or (el[0].tail or "").strip():
                 raise RejectedDocument(f"mixed content in {_name(el.tag)}")
@@ -186,12 +208,13 @@ class _Document:
 def parse_document(path: str, text: str) -> list[tuple]:
     """Triples of one RDF/XML document; raises RejectedDocument if broken."""
     try:
-        parser = ET.XMLParser(target=_NoDtd())
+        builder = _Builder()
+        parser = ET.XMLParser(target=builder)
         parser.feed(text)
         root = parser.close()
     except ET.ParseError as err:
         raise RejectedDocument(f"not well-formed: {err}") from err
-    return _Document(path).read(root)
+    return _Document(path, builder.prefixes).read(root)
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
