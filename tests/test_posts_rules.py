@@ -10,7 +10,8 @@ from trama.functions.timeparse import parse_post_time
 from trama.operators.posts_cleaning import RAW_COLUMNS, clean_posts, quarantine_reasons
 from trama.operators.posts_features import enrich_posts
 from trama.operators.ordered_scan import running_scan
-from trama.plans.posts_jobs import generate_posts
+from trama.plans.posts_jobs import generate_posts, posts_generate
+from trama.plans.posts_reports import posts_clean
 from trama.plans.posts_sketches import stratified_sample
 from pyspark.sql import Window
 
@@ -164,3 +165,11 @@ def test_sessionize_equals_plain_window(spark):
     plain = df.withColumn("_s", start).withColumn(
         "sesion", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
     assert sorted(got.collect()) == sorted(plain.drop("_s").collect())
+
+
+def test_generated_labels_follow_the_stored_posts(spark, small_dir):
+    made, stored = posts_generate(spark, small_dir, scale=5), posts_clean(spark, small_dir)
+    for column in ("pais", "sentimiento"):
+        share = [{r[0]: r[1] / n for r in df.filter(F.col(column).isNotNull()).groupBy(column).count().collect()}
+                 for df, n in ((made, made.count()), (stored, stored.filter(F.col(column).isNotNull()).count()))]
+        assert set(share[0]) <= set(share[1]) and all(abs(share[0].get(k, 0) - v) < 0.04 for k, v in share[1].items())

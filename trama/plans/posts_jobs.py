@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -158,12 +158,13 @@ def posts_incremental_upsert(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- generator
 
-# Value sets of generated posts: languages, countries, devices, and the
-# sentiment labels with their weights in percent.
-GEN_LANGUAGES = ["es", "en", "pt", "fr", "de"]
-GEN_COUNTRIES = ["CO", "MX", "AR", "US", "BR", "ES", "FR", "DE", "UK", "JP"]
-GEN_DEVICES = ["Android", "iPhone", "Web", "iPad", "TweetDeck"]
-GEN_SENTIMENT = [("positivo", 45), ("negativo", 30), ("neutro", 25)]
+# Labels of generated posts and their weights, where none were measured.
+GEN_LABELS = {
+    "idioma": {"es": 1, "en": 1, "pt": 1, "fr": 1, "de": 1},
+    "pais": {"CO": 1, "MX": 1, "AR": 1, "US": 1, "BR": 1, "ES": 1, "FR": 1, "DE": 1, "UK": 1, "JP": 1},
+    "dispositivo": {"Android": 1, "iPhone": 1, "Web": 1, "iPad": 1, "TweetDeck": 1},
+    "sentimiento": {"positivo": 45, "negativo": 30, "neutro": 25},
+}
 GEN_START = "2022-01-01 00:00:00"
 GEN_END = "2024-12-31 00:00:00"
 SYLLABLES = ["ka", "lo", "mi", "ta", "re", "su", "no", "va", "di", "pe", "ra", "to"]
@@ -179,6 +180,26 @@ def _pick(values: list[str], draw: Column) -> Column:
                         (F.pmod(draw, F.lit(len(values))) + 1).cast("int"))
 
 
+def _weighted(weights: dict[str, int], draw: Column) -> Column:
+    """One of the values, each as often as its weight asks for."""
+    ends, total = [], 0
+    for value, weight in weights.items():
+        total += weight
+        ends.append(F.struct(F.lit(total).cast("long").alias("end"), F.lit(value).alias("value")))
+    rest = F.pmod(draw, F.lit(total))
+    return F.filter(F.array(*ends), lambda x: x["end"] > rest)[0]["value"]
+
+
+def measured_labels(clean: DataFrame, most: int = 50) -> dict[str, dict[str, int]]:
+    """How often each label column of clean posts holds its `most` commonest values."""
+    counts = clean.select(F.explode(F.array(*[F.struct(F.lit(c).alias("columna"), F.col(c).alias("valor")) for c in GEN_LABELS])).alias("x")).groupBy("x.columna", "x.valor").count()
+    rank = F.row_number().over(Window.partitionBy("columna").orderBy(F.desc("count"), "valor"))
+    labels: dict[str, dict[str, int]] = {}
+    for column, value, n, _ in counts.filter("valor is not null").withColumn("k", rank).filter(F.col("k") <= most).orderBy("columna", "k").collect():
+        labels.setdefault(column, {})[value] = n
+    return GEN_LABELS | labels
+
+
 def _vocabulary(words: int, seed_offset: int = 0) -> list[str]:
     """Pronounceable synthetic words built from a fixed syllable set."""
     out = []
@@ -190,8 +211,8 @@ def _vocabulary(words: int, seed_offset: int = 0) -> list[str]:
 
 
 def generate_posts(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None,
-                   words: int = 35, tags: int = 20) -> DataFrame:
-    """Synthetic raw posts (14 columns) with the source's distributions.
+                   words: int = 35, tags: int = 20, labels: dict[str, dict[str, int]] = GEN_LABELS) -> DataFrame:
+    """Synthetic raw posts (14 columns) whose labels are as frequent as given.
 
     Every value is a hash of (seed, row id, field), so the table is the same
     for a seed whatever the partitioning.
@@ -218,14 +239,6 @@ def generate_posts(spark: SparkSession, n: int, seed: int = 42, partitions: int
     t1 = F.unix_seconds(F.lit(GEN_END).cast("timestamp"))
     ts = F.timestamp_seconds(t0 + F.pmod(_draw(seed, "fecha"), t1 - t0 + 1))
     likes = F.pmod(_draw(seed, "likes"), F.lit(50001))
-    weights, cum = [], 0
-    for label, w in GEN_SENTIMENT:
-        cum += w
-        weights.append((label, cum))
-    roll = F.pmod(_draw(seed, "sent"), F.lit(100))
-    sentiment = F.when(roll < weights[0][1], weights[0][0])
-    for label, c in weights[1:]:
-        sentiment = sentiment.when(roll < c, label)
     df = base.select(
         uuid.alias("tweet_id"),
         F.concat(F.lit("user_"), (F.pmod(_draw(seed, "user"), F.lit(500000)) + 1).cast("string"))
@@ -238,16 +251,13 @@ def generate_posts(spark: SparkSession, n: int, seed: int = 42, partitions: int
                                             F.floor(F.col("retweets") / 2) + 2).cast("int"))
     return df.select(
         "tweet_id", "usuario_id", "texto", "fecha_publicacion", "likes", "retweets", "respuestas",
-        _pick(GEN_LANGUAGES, _draw(seed, "lang")).alias("idioma"),
-        _pick(GEN_COUNTRIES, _draw(seed, "pais")).alias("pais"),
-        _pick(GEN_DEVICES, _draw(seed, "dev")).alias("dispositivo"),
-        sentiment.alias("sentimiento"),
+        *[_weighted(labels[c], _draw(seed, c)).alias(c) for c in GEN_LABELS],
         F.when(F.pmod(_draw(seed, "rtf"), F.lit(10)) < 3, "True").otherwise("False").alias("es_retweet"),
         hashtag_token_count(F.col("texto")).alias("num_hashtags"),
         code_points(F.col("texto")).alias("longitud_texto"))
 
 
 def posts_generate(spark: SparkSession, data_dir: str, scale: float = 1.0, seed: int = 42) -> DataFrame:
-    """Synthetic posts as many as the stored raw table holds, times ``scale``."""
+    """Synthetic posts, ``scale`` times as many as are stored, with the labels of the clean posts in their proportions."""
     n = int(read_table(spark, data_dir, "posts_raw").count() * scale)
-    return generate_posts(spark, n, seed)
+    return generate_posts(spark, n, seed, labels=measured_labels(R.posts_clean(spark, data_dir)))
