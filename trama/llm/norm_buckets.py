@@ -85,7 +85,10 @@ def search(k: int):
 def reachable(queries: DataFrame, vectors: DataFrame, groups: int) -> DataFrame:
     """A row for each query and bucket whose longest vector may give a product as high as the query's score to beat."""
     needed = F.when((F.col("beat") > 0) & (F.col("length") > 0), F.col("beat") * (1 - 1e-9) / F.col("length")).otherwise(0.0)
-    grouped = (queries.withColumn("needed", needed).repartitionByRange(groups, "needed", "vec_id").withColumn("group", F.spark_partition_id()))
+    ranges = stored(queries.withColumn("needed", needed).repartitionByRange(groups, "needed", "vec_id").withColumn("range", F.spark_partition_id()), "ranges")
+    # A session may deal out more ranges than asked for; every group takes a bucket's vectors once more, so there must not be more of these.
+    most = (ranges.agg(F.max("range")).first()[0] or 0) + 1
+    grouped = ranges.withColumn("group", F.floor(F.col("range") * min(groups, most) / most).cast("int")).drop("range")
     # One row for each bucket of thousands of vectors.
     longest = vectors.groupBy("bucket").agg(F.max("length").alias("longest"))
     return grouped.join(F.broadcast(longest), F.col("longest") >= F.col("needed")).drop("longest", "needed")
