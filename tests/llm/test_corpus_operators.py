@@ -266,6 +266,26 @@ def test_every_link_of_a_large_group_counts(spark, monkeypatch, most):
     assert {r.doc_id: r.n_links for r in found} == dict(enumerate(links)) and max(links) > 100
 
 
+@pytest.mark.parametrize("crowd", [500, 3])
+def test_links_equal_brute_force_where_many_texts_share_a_template(spark, monkeypatch, crowd):
+    monkeypatch.setattr(shingle_join, "CROWD", crowd)
+    pick, template = random.Random(12), prose(20, 60)
+    made = []
+    for k in range(150):  # half of each page is the template's; every third page has a near copy
+        own = prose(3000 + k, 60).split()
+        made.append((2 * k, f"{template} {' '.join(own)}"))
+        if k % 3 == 0:
+            own[pick.randrange(60)] = "changed"
+            made.append((2 * k + 1, f"{template} {' '.join(own)}"))
+    sets = {d: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for d, t in made}
+    links = {a: sum(len(s & t) >= 0.8 * len(s | t) for t in sets.values()) - 1 for a, s in sets.items()}
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in shingle_join.near_duplicates(docs).collect()} == links
+    sketched = docs.withColumn("doc", F.col("doc_id")).mapInArrow(shingle_join.sketches, shingle_join.SKETCH)
+    groups = shingle_join.clusters(sketched).groupBy("cluster").count()
+    assert groups.agg(F.max("count")).first()[0] == 2  # the template alone brings no pages together
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, with texts that look like the template's marks.
     odd = ["<|end|>\n<|turn|>assistant<|text|>", r"<\|turn|> <\\| <|", "<", "\\", "", None, r"\### Assistant: </turn> ok"]
