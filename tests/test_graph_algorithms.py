@@ -19,6 +19,8 @@ def test_transitive_closure_with_cycle(spark):
             break
         reach = more
     assert got == reach
+    starts = spark.createDataFrame([("c",), ("c",), ("d",), (None,)], "src string")
+    assert {(r.src, r.dst) for r in algo.transitive_closure(df, starts=starts).collect()} == {p for p in reach if p[0] == "c"}
 
 
 def test_pagerank_matches_power_iteration(spark):

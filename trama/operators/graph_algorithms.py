@@ -19,14 +19,17 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", starts: DataFrame | None = None) -> DataFrame:
     """All (src, dst) pairs joined by a path of one or more edges.
 
+    starts, if given, has a column named as src: only paths from these nodes
+    are followed.
+
     Each round extends only the pairs that the last one found, by one edge, and
     keeps those not seen before. It ends when there is none, cycles included.
     """
     steps = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
-    reach = new = steps
+    reach = new = steps if starts is None else _cut(steps.join(starts.select(F.col(src).alias("a")), "a", "left_semi"))
     while not new.isEmpty():
         further = (new.join(steps.select(F.col("a").alias("b"), F.col("b").alias("c")), "b")
                    .select("a", F.col("c").alias("b")).distinct())

@@ -101,13 +101,16 @@ def clean_posts(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_reasons(raw: DataFrame) -> DataFrame:
-    """Every raw row cleaning rejects, with the first reason that applies."""
+    """Every raw row cleaning rejects, with the first reason that applies.
+
+    Duplicates are all checked rows but the ones kept. They are counted, not
+    ranked, so a post delivered very many times does not load a single task.
+    """
     reason = (F.when(~has_keys(), "sin_clave")
               .when(~valid_counts(), "conteo_invalido")
               .when(~valid_length(), "longitud_invalida"))
-    failed = (raw.withColumn("motivo", reason).filter(F.col("motivo").isNotNull())
-              .select("archivo", "tweet_id", "usuario_id", "motivo"))
-    dups = (rank_deliveries(raw.filter(passes_row_checks()))
-            .filter(F.col("_entrega") > 1)
-            .select("archivo", "tweet_id", "usuario_id", F.lit("duplicado").alias("motivo")))
-    return failed.unionByName(dups)
+    shown = ["archivo", "tweet_id", "usuario_id"]
+    failed = raw.withColumn("motivo", reason).filter(F.col("motivo").isNotNull()).select(*shown, "motivo")
+    checked = raw.filter(passes_row_checks())
+    dups = checked.select(shown).exceptAll(latest_deliveries(checked).select(shown))
+    return failed.unionByName(dups.withColumn("motivo", F.lit("duplicado")))

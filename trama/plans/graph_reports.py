@@ -96,7 +96,7 @@ def class_closure(g: DataFrame) -> DataFrame:
         F.col("s").alias("src"), F.col("o").alias("dst"))
     typed = g.filter((F.col("p") == T.RDF_TYPE) & node).select(
         F.col("s").alias("recurso"), F.col("o").alias("clase"))
-    reach = algo.transitive_closure(subclass)
+    reach = algo.transitive_closure(subclass, starts=typed.select(F.col("clase").alias("src")))
     inferred = typed.join(reach.withColumnRenamed("src", "clase"), "clase").select(
         "recurso", F.col("dst").alias("clase"))
     return typed.unionByName(inferred).distinct()

@@ -180,13 +180,10 @@ def posts_sentiment_share(spark: SparkSession, data_dir: str,
 def posts_sentiment_pivot(spark: SparkSession, data_dir: str, k: int = 5,
         enriched: DataFrame | None = None) -> DataFrame:
     """Per-label counts for the k countries with most posts; zero is NULL."""
-    pairs = _enriched(spark, data_dir, enriched).groupBy("pais", "sentimiento").agg(
-        F.count(F.lit(1)).alias("n"))
-    top = _top_groups(pairs.groupBy("pais").agg(F.sum("n").alias("n")), "pais", "n", k)
-    # top has at most k rows, so broadcasting it is bounded.
-    chosen = pairs.join(F.broadcast(top.select("pais")), "pais", "inner")
-    return (chosen.groupBy("pais").pivot("sentimiento", SENTIMENT_LABELS)
-            .agg(F.sum("n")).select("pais", *SENTIMENT_LABELS))
+    counts = _enriched(spark, data_dir, enriched).groupBy("pais").agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.nullif(F.count_if(F.col("sentimiento") == label), F.lit(0)).alias(label) for label in SENTIMENT_LABELS))
+    return _top_groups(counts, "pais", "n", k).select("pais", *SENTIMENT_LABELS)
 
 
 def posts_sentiment_by_tier(spark: SparkSession, data_dir: str,

@@ -1,8 +1,8 @@
 """Approximate profiles and sampling of the enriched posts.
 
 Distinct counts use HyperLogLog++ and quantiles Spark's percentile sketch:
-both are fixed-size per group and merge map-side, so a country or hashtag
-holding a large share of posts costs no more than a small one.
+both are fixed-size per group and merge map-side, so a country holding a
+large share of posts costs no more than a small one.
 """
 
 from __future__ import annotations
@@ -29,9 +29,13 @@ def posts_distinct_users_approx(spark: SparkSession, data_dir: str,
 
 def posts_hashtag_reach_approx(spark: SparkSession, data_dir: str,
                                enriched: DataFrame | None = None) -> DataFrame:
+    """Authors of each hashtag.
+
+    Most hashtags have few authors, where a sketch is far larger than the
+    pairs of hashtag and author. So these are counted, which is exact.
+    """
     occ = hashtag_occurrences(_enriched(spark, data_dir, enriched), "usuario_id")
-    return occ.groupBy("hashtag").agg(
-        F.approx_count_distinct("usuario_id", DISTINCT_RSD).alias("autores"))
+    return occ.groupBy("hashtag").agg(F.count_distinct("usuario_id").alias("autores"))
 
 
 def posts_likes_quantiles_approx(spark: SparkSession, data_dir: str,
