@@ -205,3 +205,11 @@ def test_lines_may_end_in_two_characters(spark):
     plain, ended = (spark.createDataFrame([("f", k, x + end) for k, x in enumerate(nt)], "archivo string, linea long, contenido string") for end in ("", "\r"))
     (a, bad_a), (b, bad_b) = rdf_text.parse_ntriples(plain), rdf_text.parse_ntriples(ended)
     assert sorted(a.collect()) == sorted(b.collect()) and a.count() == 2 and bad_a.count() == bad_b.count() == 0
+
+
+def test_a_line_is_matched_once(spark):
+    lines = spark.createDataFrame([("f", 1, r'<a> <b> "\t" .')], "archivo string, linea long, contenido string")
+    triples, _ = rdf_text.parse_ntriples(lines)
+    assert [r.o for r in triples.collect()] == ["\t"]
+    plan = triples._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"[ \t]*\.[ \t]*(?:#.*)?\z") == 2  # for lines with an escape, and for others

@@ -52,7 +52,7 @@ def unescape_literal(texts: pd.Series) -> pd.Series:
 
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing spaces and tabs, and the carriage return that a line end of two characters leaves."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]*\r?\z", "")
+    return F.btrim(F.regexp_replace(c, r"\r\z", ""), F.lit(" \t"))
 
 
 def scoped_bnode(label: Column, scope: Column) -> Column:
@@ -73,15 +73,16 @@ def parse_ntriples(lines: DataFrame, scope_col: str = "archivo",
     content = lines.select(scope_col, line_col, line.alias("_l")).filter((F.col("_l") != "") & ~F.col("_l").startswith("#"))
     # One match gives all groups: no statement holds a line feed, so that can separate them.
     groups = F.split(F.regexp_replace("_l", STATEMENT, "\n".join(f"${k}" for k in range(1, len(GROUPS) + 1))), "\n", -1)
-    matched = content.select("*", F.when(~F.col("_l").contains("\n"), groups).alias("_g"))
+    # As the only element of an array that is unpacked they are found once; else each filter below would match again.
+    matched = content.select("*", F.explode(F.array(F.when(~F.col("_l").contains("\n"), groups))).alias("_g"))
     ok = F.coalesce(F.size("_g") == len(GROUPS), F.lit(False))
     quarantine = matched.filter(~ok).select(scope_col, line_col, F.col("_l").alias(text_col))
     scope = F.col(scope_col)
-    parsed = matched.filter(ok).select(scope_col, *(F.get("_g", F.lit(k)).alias(name) for k, name in enumerate(GROUPS)))
+    parsed = matched.filter(ok).select(scope_col, "_l", *(F.get("_g", F.lit(k)).alias(name) for k, name in enumerate(GROUPS)))
     typed = parsed.withColumn("_l_kind", F.when(F.col("o_iri") != "", "iri")
                               .when(F.col("o_bnode") != "", "bnode").otherwise("literal"))
     parts = ["s_iri", "p", "o_iri", "lit", "dtype"]
-    has_escape = F.concat(*parts).contains("\\")
+    has_escape = F.col("_l").contains("\\")
     plain = typed.filter(~has_escape)
     escaped = typed.filter(has_escape).withColumns({c: unescape_literal(F.col(c)) for c in parts})
     both = plain.unionByName(escaped)
