@@ -28,5 +28,13 @@ def test_posts_to_triples(spark):
     assert tags == ["#x", "#y,"]
     fecha = [r for r in got if r.p.endswith("fecha")][0]
     assert fecha.o == "2024-01-07T10:00:00" and fecha.o_type == T.XSD_DATETIME
+    assert len(got) == len(set(got))
     likes = [r for r in got if r.p.endswith("likes")][0]
     assert likes.o == "1" and likes.o_type == T.XSD_INTEGER
+
+
+def test_statements_about_posts_are_not_compared_with_each_other(spark):
+    posts = clean_posts(raw(spark, [dict(tweet_id="a", texto="#x #X"), dict(tweet_id="b", texto="#x")]))
+    triples = posts_to_triples(posts)
+    assert sorted(r.s[-1] for r in triples.collect() if r.p.endswith("hashtag")) == ["a", "b"]
+    assert "Aggregate" not in triples._jdf.queryExecution().optimizedPlan().toString()
