@@ -126,3 +126,15 @@ def test_partitioned_export_round_trip(spark, scratch):
     assert sorted(back.collect()) == sorted(expected.collect())
     pruned = read_partitioned(spark, f"{scratch}/p", df.schema).filter("pais = 'CO' AND anio = 2024")
     assert [r.tweet_id for r in pruned.collect()] == ["a"]
+
+
+def test_rows_are_rewritten_once_for_each_power_of_the_fold(monkeypatch):
+    monkeypatch.setattr(loads, "FOLD", 4)
+    held = {}
+    for v in range(300):
+        held[v] = {v}
+        if v and v % 4 == 0:
+            held[v] |= {load for u in loads.needed(v - 1, loads.folded(v)) for load in held[u]}
+        needed = loads.needed(v)
+        assert {load for u in needed for load in held[u]} == set(range(v + 1)) and len(needed) <= 3 * 5 + 1
+    assert sum(map(len, held.values())) <= 300 * 5
