@@ -138,3 +138,12 @@ def test_rows_are_rewritten_once_for_each_power_of_the_fold(monkeypatch):
         needed = loads.needed(v)
         assert {load for u in needed for load in held[u]} == set(range(v + 1)) and len(needed) <= 3 * 5 + 1
     assert sum(map(len, held.values())) <= 300 * 5
+
+
+def test_a_load_is_not_sorted_before_it_is_stored(spark, scratch):
+    reduced = []
+    table = loads.LoadedTable(spark, f"{scratch}/t", lambda rows: reduced.append(1) or rows.distinct())
+    for name in ("a", "b", "b"):
+        table.add_once(spark.createDataFrame([(1,), (1,)], "x int"), name)
+    assert reduced == []
+    assert table.read().collect() == [(1,)]

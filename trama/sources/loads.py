@@ -5,7 +5,8 @@ nothing. Every FOLD-th version also holds what the versions since the last such
 one hold, every FOLD * FOLD-th what those hold, and so on. So a row is rewritten
 once for each power of FOLD, however many loads there are, and a reader needs
 few versions. Which rows matter is the caller's `reduce`: it takes rows and
-returns those that any later result can depend on.
+returns those that any later result can depend on. Versions are reduced when
+they are folded, and all rows when they are read.
 """
 
 from __future__ import annotations
@@ -55,7 +56,6 @@ class LoadedTable:
     def add(self, rows: DataFrame, names: DataFrame) -> None:
         """Apply the rows of new loads and note the loads' names, with one commit."""
         last = self.versions.version()
-        rows = self.reduce(rows)
         if last is not None and (last + 1) % FOLD == 0:
             after = folded(last + 1)
             rows = self.reduce(self._stored("filas", after).unionByName(rows))
