@@ -66,3 +66,8 @@ def test_every_post_has_a_topic_with_five_words(spark, small_dir):
     got = posts_topic_clusters(spark, small_dir, topics=3, iterations=3).collect()
     assert len(got) == posts_clean(spark, small_dir).count()
     assert all(r.tema in range(3) and 0 <= r.peso <= 1 and len(r.palabras) == 5 for r in got)
+
+
+def test_posts_are_cleaned_once_for_learning_and_prediction(spark, small_dir):
+    got = posts_models.posts_sentiment_classifier(spark, small_dir)
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()

@@ -80,7 +80,7 @@ def predict_sentiment(model, clean: DataFrame) -> DataFrame:
 
 def posts_sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A predicted sentiment label for every clean post; held-out accuracy and recalls are written to <out_dir>_informe."""
-    clean = posts_clean(spark, data_dir)
+    clean = saved(posts_clean(spark, data_dir).select("tweet_id", "texto", "sentimiento"), "labeled-posts")
     model, accuracy, recall = train_sentiment_model(clean)
     write_report(spark, out_dir or fresh_work_dir(spark, "posts_sentiment"), exactitud=accuracy or 0.0,
                  **{f"recuperacion_{label}": value or 0.0 for label, value in recall.items()})
