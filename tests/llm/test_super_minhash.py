@@ -77,3 +77,13 @@ def test_long_texts_stop_early(monkeypatch):
     monkeypatch.setattr(S.np, "bincount", lambda *a, f=np.bincount, **k: steps.append(1) or f(*a, **k))
     S.signatures(np.random.default_rng(2).integers(0, 2**63, 20_000, np.uint64), np.array([0, 20_000]))
     assert len(steps) <= 2
+
+
+def test_texts_outside_clusters_are_passed_over_where_they_are_read(spark, scratch):
+    texts = spark.range(20_000).selectExpr("xxhash64(id) AS doc", "id", "id % 10 = 0 AS clustered")
+    texts.write.parquet(scratch + "/texts")
+    texts = spark.read.parquet(scratch + "/texts")
+    rows = S.probably_in(texts, texts.where("clustered").select("doc"))
+    assert rows.where("clustered").count() == 2000 and rows.count() < 2100
+    joined = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in joined  # the bits go to the texts, also where tables are too large to be broadcast unasked

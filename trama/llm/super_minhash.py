@@ -34,6 +34,8 @@ ROWS, BANDS, POSITIONS = 8, 42, 337
 FRACTION = np.uint64(54)
 #: A task compares about so many texts and shingles at once; larger groups are compared part by part.
 PART_TEXTS, PART_SHINGLES = 4000, 2_000_000
+#: Texts of clusters are noted in up to so many rows of 64 bits, by which most others are passed over where they are read.
+BIT_ROWS = 1 << 18
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,6 +165,16 @@ def clustered(sets: DataFrame) -> DataFrame:
     return stored(clusters.join(sets.select("doc", "n_shingles"), "doc"), "clusters")
 
 
+def probably_in(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """All texts of clusters and a few others, found without moving any text.
+
+    However many texts clusters hold, the bits that every task gets stay small; if most are set, more of the others pass.
+    """
+    row, bit = F.pmod("doc", F.lit(BIT_ROWS)), F.expr("shiftleft(1L, cast(shiftrightunsigned(doc, 58) AS int))")
+    noted = clusters.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    return texts.join(F.broadcast(noted), (row == F.col("row")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     """Links (doc, other) that join the texts of clusters as all pairs that are alike do; texts: doc_id, doc and text."""
     parts = clusters.groupBy("cluster").agg(F.greatest(F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).alias("parts"))
@@ -191,7 +203,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(full.groupBy("shingle_set", "n_shingles").agg(F.min("doc_id").alias("least"), F.min_by(F.struct("doc", "keys"), "doc").alias("x"))
                   .select("shingle_set", "n_shingles", "least", "x.*"), "sets")
     clusters = clustered(sets)
-    found = stored(links(texts.join(clusters.select("doc"), "doc", "left_semi"), clusters), "links")
+    found = stored(links(probably_in(texts, clusters), clusters), "links")
     sets = sets.drop("keys").join(connected_components(found, "doc", "other").toDF("doc", "component"), "doc", "left")
     sets = sets.withColumn("component", F.coalesce("component", "doc"))
     names = sets.groupBy("component").agg(F.min("least").alias("component_id"))
