@@ -87,3 +87,13 @@ def test_texts_outside_clusters_are_passed_over_where_they_are_read(spark, scrat
     assert rows.where("clustered").count() == 2000 and rows.count() < 2100
     joined = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in joined  # the bits go to the texts, also where tables are too large to be broadcast unasked
+
+
+def test_texts_of_a_large_part_are_cut_into_shingles_slice_by_slice(monkeypatch):
+    lengths = []
+    monkeypatch.setattr(S, "shingles", lambda data, bounds, f=S.shingles: lengths.append(len(data)) or f(data, bounds))
+    texts = [" ".join(f"w{k}" for k in range(i % 3 * 50_000, i % 3 * 50_000 + 50_000)) for i in range(12)]
+    part = S.pa.record_batch({"doc": list(range(12)), "cluster": [0] * 12, "low": [0] * 12, "high": [0] * 12, "text": texts})
+    (found,) = S.compared(iter([part]))
+    assert {(row["doc"], row["other"]) for row in found.to_pylist()} == {(i, i % 3) for i in range(3, 12)}
+    assert len(lengths) > 1 and max(lengths) <= 2 << 20

@@ -133,9 +133,11 @@ def united(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unite the texts of each part of a cluster; a part's rows follow each other."""
     def result(rows: pa.Table) -> pa.RecordBatch:
-        part = next(text_slices(rows.combine_chunks().to_batches()[0], most=1 << 62))
-        group = united(*shingles(part.data, part.bounds))
-        doc = part.rows["doc"].to_numpy()
+        # Slices keep the arrays that take several values for each byte of text small.
+        found = [shingles(s.data, s.bounds) for s in text_slices(rows.combine_chunks().to_batches()[0])]
+        size = np.concatenate([np.diff(ends) for _, ends in found])
+        group = united(np.concatenate([hashes for hashes, _ in found]), np.append(0, np.cumsum(size)))
+        doc = rows["doc"].to_numpy()
         at = np.flatnonzero(group != np.arange(len(group)))
         return pa.record_batch([pa.array(doc[at]), pa.array(doc[group[at]])], ["doc", "other"])
 
