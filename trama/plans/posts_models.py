@@ -11,14 +11,13 @@ import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trama.functions.text import WHITESPACE_RUN
 from trama.operators.posts_cleaning import SENTIMENT_LABELS
+from trama.operators.topics import learn_topics, main_topic
 from trama.plans.posts_reports import posts_clean
 from trama.plans.posts_sketches import uniform
 from trama.session import fresh_work_dir
@@ -89,7 +88,7 @@ def posts_sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str
 
 def posts_topic_clusters(spark: SparkSession, data_dir: str, topics: int = 8, iterations: int = 20,
                          features: int = 1 << 17, seed: int = 11) -> DataFrame:
-    """Topic of each post from an LDA model over its words and hashtags.
+    """Topic of each post from an LDA model over its words and hashtags, learned from all posts in `iterations` lots.
 
     Returns tweet_id, tema (the most likely topic), peso (its probability, 0 for a text without words) and
     palabras: the five words with most occurrences in the topic's posts, times
@@ -97,14 +96,13 @@ def posts_topic_clusters(spark: SparkSession, data_dir: str, topics: int = 8, it
     so every one counts, however rare.
     """
     clean = posts_clean(spark, data_dir).select("tweet_id", F.coalesce("texto", F.lit("")).alias("_text"))
-    tokens = saved(_tokens().transform(clean).select("tweet_id", "_tokens"), "post-words")
-    counted = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=features).transform(tokens)
-    lda = LDA(k=topics, maxIter=iterations, seed=seed, optimizer="online",
-              featuresCol="_counts", topicDistributionCol="_dist").fit(counted)
-    dist = vector_to_array(F.col("_dist"))
-    best = F.array_max(dist)
-    scored = saved(lda.transform(counted).select(
-        "tweet_id", "_tokens", (F.array_position(dist, best) - 1).cast("int").alias("tema"), best.alias("peso")), "post-topics")
+    counted = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=features).transform(_tokens().transform(clean))
+    counts = F.unwrap_udt("_counts")
+    posts = saved(counted.select("tweet_id", "_tokens", counts["indices"].alias("words"), counts["values"].alias("counts"),
+                                 (uniform(F.col("tweet_id"), seed) * iterations).cast("int").alias("lot")), "post-words", "lot")
+    model = learn_topics(posts, topics, features, seed)
+    scored = saved(posts.withColumn("_topic", main_topic(model, F.col("words"), F.col("counts"))).select(
+        "tweet_id", "_tokens", F.col("_topic.topic").alias("tema"), F.col("_topic.share").alias("peso")), "post-topics")
     words = scored.select("tema", F.explode("_tokens").alias("w")).groupBy("w", "tema").agg(F.count("*").alias("n"))
     weight = F.col("n") * F.col("n") / F.sum("n").over(Window.partitionBy("w"))  # one row for each topic
     heaviest = Window.partitionBy("tema").orderBy(F.desc("weight"), "w")
