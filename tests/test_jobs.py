@@ -108,6 +108,13 @@ def test_streams_take_files_in_any_order_and_with_new_progress(spark, scratch):
     assert sorted(r.publicaciones for r in posts_stream.hourly_table(spark, f"{scratch}/hours").collect()) == [1, 1, 1]
 
 
+def test_hourly_stream_reads_no_texts(spark, scratch):
+    rows = raw(spark, [dict(archivo="landing/tweets/2024/01/08/f.csv", tweet_id="t1", fecha_publicacion="2024-01-08 10:00:00")])
+    rows.withColumn("texto", F.lit(1.5)).write.parquet(f"{scratch}/landing")  # made up: reading numbers as texts would fail
+    posts_stream.start_hourly_stream(spark, f"{scratch}/landing", f"{scratch}/hours", f"{scratch}/progress").awaitTermination()
+    assert [r.publicaciones for r in posts_stream.hourly_table(spark, f"{scratch}/hours").collect()] == [1]
+
+
 def test_csv_keeps_every_text(spark, scratch):
     texts = ["\tCO", "CO ", " CO", 'a "b" \\ c', "two\nlines", "x,y", "", None]
     rows = spark.createDataFrame([(t, k) for k, t in enumerate(texts)], "pais string, n int")

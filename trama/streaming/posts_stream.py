@@ -84,8 +84,12 @@ def hourly_posts(spark: SparkSession, table_root: str) -> LoadedTable:
 
 def start_hourly_stream(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep the on-time posts of each hour and country current."""
-    return start(read_landing(spark, landing_dir, max_files), lambda rows, name: hourly_posts(spark, table_root).add_once(on_time(rows), name),
+    """Keep the on-time posts of each hour and country current.
+
+    Posts are cut to what counts in the stream itself, so their texts are never
+    read: a micro-batch that is handed on whole is read with all of its columns.
+    """
+    return start(on_time(read_landing(spark, landing_dir, max_files)), hourly_posts(spark, table_root).add_once,
                  checkpoint_dir, available_now)
 
 
