@@ -76,6 +76,29 @@ def test_an_applied_file_is_skipped_and_a_stopped_load_changes_nothing(spark, sc
     assert [r.likes for r in sorted(clean_table(spark, root).collect())] == [10, 2]
 
 
+def test_new_files_are_found_with_one_read_and_no_shuffle_of_their_rows(spark, scratch, monkeypatch):
+    a, b = _loads(spark)
+    a.unionByName(b).write.parquet(f"{scratch}/landing")
+    add_files(a, f"{scratch}/t")
+    plans, commit = [], VersionedTable.commit
+
+    def seen(self, parts):
+        plans.append(parts["filas"]._jdf.queryExecution().executedPlan().toString())
+        return commit(self, parts)
+
+    monkeypatch.setattr(VersionedTable, "commit", seen)
+    add_files(spark.read.parquet(f"{scratch}/landing"), f"{scratch}/t")
+    assert plans[0].count("/landing") == 1 and "Exchange hashpartitioning" not in plans[0]
+    assert {r.tweet_id: r.likes for r in clean_table(spark, f"{scratch}/t").collect()} == {"t1": 10, "t2": 2}
+
+
+def test_rows_without_a_file_are_left_out_and_rejected_files_count_as_applied(spark, scratch):
+    bad = dict(archivo="landing/tweets/2024/01/08/a.csv", likes=None)
+    add_files(raw(spark, [bad, dict(archivo=None, tweet_id="t2")]), f"{scratch}/t")
+    add_files(raw(spark, [bad | dict(likes=1), dict(archivo=None, tweet_id="t3")]), f"{scratch}/t")
+    assert clean_table(spark, f"{scratch}/t").collect() == []
+
+
 def test_folding_keeps_rows_and_names(spark, scratch, monkeypatch):
     monkeypatch.setattr(loads, "FOLD", 3)
     days = [raw(spark, [dict(archivo=f"landing/tweets/2024/01/{d:02}/f.csv", tweet_id=f"t{d % 5}", likes=d)]) for d in range(1, 9)]

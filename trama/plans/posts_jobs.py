@@ -128,9 +128,9 @@ def posts_table(spark: SparkSession, table_root: str) -> LoadedTable:
 def add_files(rows: DataFrame, table_root: str) -> None:
     """Apply landing files, given as all their raw rows, that the table doesn't hold yet."""
     table = posts_table(rows.sparkSession, table_root)
-    names = table.new(rows.select(F.col("archivo").alias("carga")).distinct())
-    new = rows.join(names.select(F.col("carga").alias("archivo")), "archivo", "left_semi")
-    table.add(new.filter(passes_row_checks()), names)
+    # Rows are checked against the stored names, which are few, so they are read once and not shuffled.
+    new = table.new(rows.filter("archivo is not null").withColumn("carga", F.col("archivo")))
+    table.add(new.filter(passes_row_checks()).drop("carga"), new.select("carga").distinct())
 
 
 def clean_table(spark: SparkSession, table_root: str) -> DataFrame:
