@@ -23,6 +23,23 @@ def test_newest_versions_are_the_clean_table(spark, request, which):
     assert rows(history.filter("hasta is null").drop("desde", "hasta")) == rows(posts_reports.posts_clean(spark, data_dir))
 
 
+def test_versions_of_odd_deliveries(spark, tmp_path):
+    """Deliveries made up here: a value lost and regained, a post without any optional value, copies within a file."""
+    empty = dict(tweet_id="t2", **dict.fromkeys(["texto", "fecha_publicacion", "respuestas", "idioma", "pais", "dispositivo", "sentimiento", "es_retweet", "num_hashtags"]))
+    deliveries = [dict(archivo="a", pais="CO"), dict(archivo="a", pais="CO"), dict(archivo="b", pais=" co"), dict(archivo="c", pais=None),
+                  dict(archivo="d", pais=None), dict(archivo="e", pais="CO"), dict(archivo="a", **empty), dict(archivo="b", **empty)]
+    raw(spark, deliveries).write.parquet(str(tmp_path / "posts_raw.parquet"))
+    found = posts_timelines.posts_history(spark, str(tmp_path)).select("tweet_id", "pais", "desde", "hasta").collect()
+    assert sorted(found, key=lambda r: r[::2]) == [("t1", "CO", "a", "c"), ("t1", None, "c", "e"), ("t1", "CO", "e", None), ("t2", None, "a", None)]
+
+
+def test_history_shuffles_each_value_once(spark, small_dir, capsys):
+    posts_timelines.posts_history(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    shuffled = plan[plan.index("Exchange hashpartitioning(tweet_id"):]
+    assert "struct(" not in shuffled
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_sessions_and_authors_add_up(spark, request, which):
     data_dir = request.getfixturevalue(which)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +25,9 @@ def posts_history(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = (raw_posts(spark, data_dir).filter(passes_row_checks())
             .withColumn("_entrega", F.row_number().over(in_file)).filter("_entrega = 1"))
     by_file = Window.partitionBy("tweet_id").orderBy("archivo")
-    row = F.struct(*CLEAN_COLUMNS)
-    versions = (normalize(kept, "archivo").withColumn("_antes", F.lag(row).over(by_file))
-                .filter(~row.eqNullSafe(F.col("_antes"))))
+    # Compared column by column: a struct of the row would be shuffled beside the row itself.
+    unchanged = reduce(and_, [F.col(c).eqNullSafe(F.lag(c).over(by_file)) for c in CLEAN_COLUMNS])
+    versions = normalize(kept, "archivo").withColumn("_igual", unchanged).filter("not _igual")
     return versions.select(*CLEAN_COLUMNS, F.col("archivo").alias("desde"), F.lead("archivo").over(by_file).alias("hasta"))
 
 
