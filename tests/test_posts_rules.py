@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from trama.functions.numeric import round_ratio
@@ -39,6 +40,16 @@ def test_row_rules_and_reasons(spark):
                        ("c", "conteo_invalido"), ("d", "conteo_invalido"), ("e", "longitud_invalida")]
 
 
+@pytest.mark.parametrize("columns", [["tweet_id"], ["usuario_id", "texto", "fecha_ts"], ["pais", "likes"], ["fecha_ts", "longitud_texto"]])
+def test_some_clean_columns_hold_what_the_clean_table_holds(spark, columns):
+    """Deliveries made up here, which differ in one column each, or in none."""
+    changes = [dict(), dict(), dict(usuario_id="u0"), dict(texto=None), dict(texto="a"), dict(fecha_publicacion=None), dict(fecha_publicacion="x"),
+               dict(likes=0), dict(pais=None), dict(pais="AR"), dict(longitud_texto=1), dict(archivo="a"), dict(archivo="z")]
+    rows = [dict(tweet_id=f"{i}-{j}", **c) for i, a in enumerate(changes) for j, b in enumerate(changes) for c in (a, b)]
+    df = raw(spark, rows).repartition(3)
+    assert sorted(map(repr, clean_posts(df, columns).collect())) == sorted(map(repr, clean_posts(df).select(*columns).collect()))
+
+
 def test_dedup_latest_file_then_column_order_any_partitioning(spark):
     rows = [dict(archivo="landing/tweets/2024/01/08/a.csv", likes=5),
             dict(archivo="landing/tweets/2024/01/09/b.csv", likes=9),

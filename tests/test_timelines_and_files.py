@@ -106,3 +106,10 @@ def test_trending_hashtags(spark, tmp_path):
     raw(spark, rows).write.parquet(str(tmp_path / "posts_raw.parquet"))
     found = [(r.dia.day, *r[1:]) for r in posts_timelines.posts_hashtag_trends(spark, str(tmp_path)).collect()]
     assert sorted(found) == [(1, 1, "#a", 2, 0, 14), (1, 2, "#b", 1, 0, 7), (3, 1, "#a", 1, 2, 5), (9, 1, "#b", 1, 0, 7), (9, 2, "#a", 1, 1, 6)]
+
+
+def test_trends_shuffle_only_columns_that_decide_them(spark, small_dir, capsys):
+    posts_timelines.posts_hashtag_trends(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    shuffled = plan[plan.index("Exchange hashpartitioning(tweet_id"):].split("Filter")[0]
+    assert "fecha_publicacion" in shuffled and "likes" not in shuffled and "sentimiento" not in shuffled

@@ -59,7 +59,7 @@ def posts_hashtag_trends(spark: SparkSession, data_dir: str, k: int = 10, days:
 
     Authors count once a day, so a busy account doesn't make a trend.
     """
-    timed = posts_clean(spark, data_dir).filter("fecha_ts is not null")
+    timed = posts_clean(spark, data_dir, ["usuario_id", "texto", "fecha_ts"]).filter("fecha_ts is not null")
     daily = (hashtag_occurrences(timed, F.to_date("fecha_ts").alias("dia"), "usuario_id").distinct()
              .groupBy("dia", "hashtag").agg(F.count("*").alias("autores")))
     # One row per hashtag and day: bounded by the calendar, not by posts.
